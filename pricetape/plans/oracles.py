@@ -1,0 +1,3 @@
+"""SQL statements of what the jobs return, for DuckDB over the same tables (views named as the tables)."""
+
+ORACLE_SQL: dict[str, str] = {}
