@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetape.functions.parsing import is_nan_or_infinite
 
@@ -73,7 +74,7 @@ def exact_mean_of_parts(exponents: pd.Series, sums: pd.Series, counts: pd.Series
 
 # Ship this small module's code with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-_exact_mean_udf = F.pandas_udf(exact_mean_of_parts, "double")
+_exact_mean_udf = F.pandas_udf(exact_mean_of_parts, T.DoubleType())
 
 
 def price_stats(df: DataFrame, keys: Sequence[str | Column], value: str = "price",
