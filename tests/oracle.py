@@ -54,6 +54,8 @@ def same_rows(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> bool:
     """Multiset equality, floats equal within ``rel`` (NaN equals NaN)."""
     if len(a) != len(b):
         return False
+    a = [tuple(_norm(v) for v in r) for r in a]
+    b = [tuple(_norm(v) for v in r) for r in b]
     groups: dict = {}
     for r in a:
         e, f = _split(r)
