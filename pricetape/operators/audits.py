@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetape.functions.formatting import seconds_between
-from pricetape.session import checkpointed
+from pricetape.session import checkpointed, keep_where
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -40,8 +40,8 @@ def late_tick_audit(decoded: DataFrame, delay: str = "2 minutes") -> DataFrame:
     record is late when its event time is more than ``delay`` behind the
     newest event time of all records that arrived before it.
     """
-    d = decoded.where(F.col("event_time").isNotNull()).select(
-        "symbol", "event_time", *ARRIVAL_ORDER)
+    d = keep_where(decoded.select("symbol", "event_time", *ARRIVAL_ORDER,
+                                  F.col("event_time").isNotNull().alias("_timed")), "_timed")
     p = prior_max_event_time(d)
     late = F.col("prior_max").isNotNull() & (F.col("event_time") < F.col("prior_max") - F.expr(f"INTERVAL {delay}"))
     return p.groupBy("symbol").agg(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetape.session import keep_where
 from pricetape.functions.json_codec import (
     clean_fields,
     encode_tick,
@@ -42,16 +43,23 @@ def classify_records(records: DataFrame) -> DataFrame:
     return records.withColumn("_c", clean_fields(message_text(F.col("value"))))
 
 
+def clean_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Usable ticks (symbol, price, event_time) plus the record columns named in ``keep``."""
+    fields = classify_records(records).select(
+        "_c.symbol", "_c.price", "_c.event_time", *keep, F.col("_c.reason").isNull().alias("_usable"))
+    return keep_where(fields, "_usable")
+
+
 def normalize_ticks(records: DataFrame) -> DataFrame:
     """Usable ticks with their log position; unusable records are dropped, repeats stay."""
-    return (classify_records(records).where(F.col("_c.reason").isNull())
-            .select("_c.symbol", "_c.price", "_c.event_time", "partition", "offset"))
+    return clean_records(records, "partition", "offset")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records the cleaner drops, unchanged, with the first reason each fails."""
-    return (classify_records(records).where(F.col("_c.reason").isNotNull())
-            .select(*_RECORD_COLUMNS, F.col("_c.reason").alias("reason")))
+    tagged = classify_records(records).select(
+        *_RECORD_COLUMNS, F.col("_c.reason").alias("reason"), F.col("_c.reason").isNotNull().alias("_rejected"))
+    return keep_where(tagged, "_rejected")
 
 
 def decoder_disagreement(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetape.session import keep_where
 from pricetape.functions.json_codec import (
     HTTP_ERROR,
     TRANSPORT_ERROR,
@@ -22,20 +23,23 @@ def classify_quotes(responses: DataFrame) -> DataFrame:
 
 def quotes_to_ticks(responses: DataFrame) -> DataFrame:
     """Ticks from usable responses: the body's symbol, the price as a double, event_time = fetched_at."""
-    return (classify_quotes(responses).where(F.col("_q.reason").isNull())
-            .select(F.col("_q.symbol").alias("symbol"), F.col("_q.price").alias("price"),
-                    F.col("fetched_at").alias("event_time")))
+    fields = classify_quotes(responses).select(
+        F.col("_q.symbol").alias("symbol"), F.col("_q.price").alias("price"),
+        F.col("fetched_at").alias("event_time"), F.col("_q.reason").isNull().alias("_usable"))
+    return keep_where(fields, "_usable")
 
 
 def drop_failed_quotes(responses: DataFrame) -> DataFrame:
     """The responses that yield a tick, unchanged."""
-    return classify_quotes(responses).where(F.col("_q.reason").isNull()).select(*_RESPONSE_COLUMNS)
+    tagged = classify_quotes(responses).select(*_RESPONSE_COLUMNS, F.col("_q.reason").isNull().alias("_usable"))
+    return keep_where(tagged, "_usable")
 
 
 def quote_failures(responses: DataFrame) -> DataFrame:
     """The responses that yield no tick, unchanged, with the first reason each fails."""
-    return (classify_quotes(responses).where(F.col("_q.reason").isNotNull())
-            .select(*_RESPONSE_COLUMNS, F.col("_q.reason").alias("reason")))
+    tagged = classify_quotes(responses).select(
+        *_RESPONSE_COLUMNS, F.col("_q.reason").alias("reason"), F.col("_q.reason").isNotNull().alias("_failed"))
+    return keep_where(tagged, "_failed")
 
 
 def quote_fetch_health(responses: DataFrame) -> DataFrame:

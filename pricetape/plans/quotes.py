@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetape.operators import quotes as q
 from pricetape.operators.windows import window_price_stats
-from pricetape.session import run_folder, use_utc
+from pricetape.session import run_folder, spread, use_utc
 from pricetape.sinks import write_quarantine
 from pricetape.sources import tables
+from pricetape.sources.topic_sink import publish_to_folder
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return tables.quote_responses(spark, tables_dir)
+    return spread(tables.quote_responses(spark, tables_dir))
 
 
 def quotes_to_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +96,19 @@ SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, symbol,
        avg(price) AS avg_price, max(price) AS max_price, min(price) AS min_price
 FROM w GROUP BY window_start, symbol
 """
+
+
+def quote_ingest(spark: SparkSession, tables_dir: str, symbols: list[str] | None = None,
+                 folder: str | None = None, topic: str = "quotes.live") -> DataFrame:
+    """Producer job: usable responses become JSON tick messages published to the log, read back.
+
+    ``symbols`` restricts the job to the requested symbols of a poll list
+    (all when None). Offline, the log is a folder under the work root.
+    """
+    responses = _responses(spark, tables_dir)
+    if symbols:
+        responses = responses.where(F.col("requested_symbol").isin(list(symbols)))
+    messages = q.quote_messages(responses)
+    path = folder or run_folder(spark, "published_ticks")
+    publish_to_folder(messages, path, topic)
+    return spark.read.schema(messages.schema).parquet(path).select("symbol", "price", "event_time", "value")

@@ -8,7 +8,7 @@ and output in a new run folder under the session's work root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,3 +136,56 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, limit: int = HISTORY
     return kp if not kp.isEmpty() else spark.createDataFrame([(0, 0, None, 0)], KPI_SCHEMA)
 
 
+
+
+def _replay_window_job(spark: SparkSession, tables_dir: str, records_per_batch: int):
+    """Replay the log in micro-batches of at most ``records_per_batch`` records through the window job.
+
+    Returns (changelog table root, progress rows). Log partitions advance
+    unevenly across batches, as they do for a real consumer, so late ticks
+    meet windows that earlier batches have already closed.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "window_replay")
+    source = write_file_log(spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{tables_dir}/topic_records.parquet"),
+                            f"{root}/log", records_per_batch)
+    changelog = window_job.window_changelog(file_log_stream(spark, source, files_per_batch=1))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/changes/batch={batch_id}")
+
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(key)
+    # Keep one progress report per micro-batch of this run (a few hundred bytes each).
+    spark.conf.set(key, "1000000")
+    try:
+        q = drain(foreach_batch_writer(changelog, land, f"{root}/checkpoint", "update").start())
+    finally:
+        spark.conf.set(key, before)
+    return f"{root}/changes", window_job.progress_rows(q)
+
+
+def late_window_revisions(spark: SparkSession, tables_dir: str, records_per_batch: int = 2000) -> DataFrame:
+    """Every changelog row of the window job with its micro-batch and revision number per window.
+
+    A row with revision > 1 is a window revised by a later batch, often by a
+    late tick; a late tick whose windows had closed leaves no row at all
+    (see ``watermark_progress`` for how many were dropped).
+    """
+    changes, _ = _replay_window_job(spark, tables_dir, records_per_batch)
+    schema = T.StructType(WINDOW_STATS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(schema).parquet(f"{changes}/*")
+    per_window = Window.partitionBy("window_start", "symbol").orderBy("batch_id")
+    return rows.withColumn("revision", F.row_number().over(per_window))
+
+
+def watermark_progress(spark: SparkSession, tables_dir: str, records_per_batch: int = 2000) -> DataFrame:
+    """One row per micro-batch of the window job: input rows, watermark, rows dropped as late, state size."""
+    _, progress = _replay_window_job(spark, tables_dir, records_per_batch)
+    schema = T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("input_rows", T.LongType()),
+        T.StructField("watermark", T.StringType()), T.StructField("rows_dropped_by_watermark", T.LongType()),
+        T.StructField("state_rows", T.LongType())])
+    rows = [(p["batch_id"], p["input_rows"], p["watermark"], p["rows_dropped_by_watermark"], p["state_rows"])
+            for p in progress]
+    return spark.createDataFrame(rows, schema).withColumn("watermark", F.to_timestamp("watermark"))

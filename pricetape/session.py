@@ -86,3 +86,29 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
         return F.broadcast(df)
     log.info("join side has %d rows, above %d: leaving the join to the planner", n, limit)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than the cluster has task slots.
+
+    A small table stored as one Parquet row group is read by one task, and
+    CPU-heavy decoding after it would run on one core. Large inputs already
+    have many splits and pass through unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def keep_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose boolean column ``flag`` is true, without the column.
+
+    A plain filter on a column computed by an expensive projection (JSON
+    decoding) is pushed below that projection by the optimizer, which then
+    evaluates the decoding twice: once in the filter, once in the
+    projection. A generator is not pushed through, so the flag and the
+    decoded fields are computed once per record.
+    """
+    keep = F.explode(F.when(F.col(flag), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", keep.alias("_keep")).drop("_keep", flag)
