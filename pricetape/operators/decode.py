@@ -70,9 +70,11 @@ def decoder_disagreement(records: DataFrame) -> DataFrame:
     null, NaN equals NaN), or when the cleaner drops it but the strict reading
     still has an event time, so it would count in a window.
     """
-    distinct = records.dropDuplicates(["partition", "offset"])
     text = message_text(F.col("value"))
-    both = distinct.select("partition", "offset", strict_fields(text).alias("s"), clean_fields(text).alias("c"))
+    # Decode first and deduplicate the narrow result: copies decode alike, and the
+    # shuffle then carries a few fields instead of whole messages.
+    both = records.select("partition", "offset", strict_fields(text).alias("s"),
+                          clean_fields(text).alias("c")).dropDuplicates(["partition", "offset"])
     kept = F.col("c.reason").isNull()
     out = both.select(
         "partition", "offset",

@@ -6,6 +6,8 @@ offset) are one tick; the same tick at a new log offset is a different row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,24 +47,38 @@ def order_desc():
     return [F.col(c).desc() for c in ORDER_COLUMNS]
 
 
-def newest(ticks: DataFrame, limit: int | None) -> DataFrame:
-    """The ``limit`` distinct rows greatest by (event_time, partition, offset); all with ``None``.
+def _top_ranks(df: DataFrame, limit: int, groups: tuple[str, ...]) -> DataFrame:
+    """Rows of the ``limit`` best distinct order keys per group (copies of a row share its rank)."""
+    w = Window.partitionBy(*groups).orderBy(*order_desc())
+    return df.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= limit).drop("_rank")
+
+
+def newest(ticks: DataFrame, limit: int | None, groups: tuple[str, ...] = (),
+           fan_in: int | None = None) -> DataFrame:
+    """The ``limit`` distinct rows greatest by (event_time, partition, offset), per group; all with ``None``.
 
     Equal rows share their order key, so ``dense_rank`` gives all copies of a
-    row one rank. Spark keeps the ``limit`` best ranks within every input
-    partition before the single-partition exchange, so at most
-    ``limit x partitions`` rows (with their copies) are moved, however large
-    the input is, and nothing needs deduplicating until after the cut.
+    row one rank, and Spark keeps the ``limit`` best ranks inside every input
+    partition before any exchange. With many input partitions a single
+    reducer would still receive ``limit`` rows from each of them, so the cut
+    is made in two rounds: input partitions are first merged in buckets of
+    about sqrt(partitions) (keyed by the input partition, so no row needs to
+    move twice), then the bucket winners are ranked once more. Nothing is
+    deduplicated until after the cut.
     """
+    rows = ticks.select(*groups, *HISTORY_COLUMNS)
     if limit is None:
-        return dedup_ticks(ticks)
+        return rows.distinct()
     if limit < 0:
         raise ValueError("limit must not be negative")
     if limit == 0:
-        return ticks.select(*HISTORY_COLUMNS).limit(0)
-    ranked = ticks.select(*HISTORY_COLUMNS).withColumn(
-        "_rank", F.dense_rank().over(Window.orderBy(*order_desc())))
-    return ranked.where(F.col("_rank") <= limit).drop("_rank").distinct()
+        return rows.limit(0)
+    parts = fan_in if fan_in is not None else rows.rdd.getNumPartitions()
+    buckets = int(math.isqrt(parts)) if parts >= 64 else 1
+    if buckets > 1:
+        rows = _top_ranks(rows.withColumn("_bucket", F.spark_partition_id() % buckets),
+                          limit, (*groups, "_bucket")).drop("_bucket")
+    return _top_ranks(rows, limit, tuple(groups)).distinct()
 
 
 def cap_history(ticks: DataFrame, limit: int | None = 1500) -> DataFrame:

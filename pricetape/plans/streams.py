@@ -65,8 +65,11 @@ def closed_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_record_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every log record, every topic, appended exactly once to a raw Parquet table."""
+    use_utc(spark)
     root = run_folder(spark, "raw_landing")
-    q = (_stream(spark, tables_dir).writeStream.format("parquet").outputMode("append")
+    # Landing decodes nothing, so the records are not spread over the cores first.
+    records = file_log_stream(spark, tables_dir, glob="topic_records.parquet")
+    q = (records.writeStream.format("parquet").outputMode("append")
          .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     drain(q)

@@ -82,7 +82,9 @@ def latest_version_below(spark: SparkSession, root: str, bound: int) -> int | No
 
 def write_partitioned_by_date(df: DataFrame, path: str, ts_col: str, date_col: str = "window_date") -> DataFrame:
     """Store ``df`` partitioned by the UTC date of ``ts_col``; a rerun replaces the dates it writes."""
-    dated = df.withColumn(date_col, F.to_date(F.col(ts_col)))
+    # Range partitioning by time gives each task a contiguous span of dates, so the
+    # files written grow with tasks plus dates, not tasks times dates.
+    dated = df.withColumn(date_col, F.to_date(F.col(ts_col))).repartitionByRange(ts_col)
     (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
     return df.sparkSession.read.schema(dated.schema).parquet(path)

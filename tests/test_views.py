@@ -130,3 +130,14 @@ def test_dedup_keeps_nulls_and_new_offsets(ticks):
 def test_trailing_window_is_inclusive(ticks):
     got = sorted(r["offset"] for r in views.trailing_window(ticks, "3 minutes").collect() if r["symbol"] == "AAA")
     assert got == [1, 2, 2, 3]
+
+
+def test_two_round_top_k_equals_one_round(spark):
+    rows = [("S%d" % (i % 7), float(i), T0 + dt.timedelta(seconds=i % 500), i % 5, i) for i in range(4000)]
+    df = spark.createDataFrame(rows + rows[:300], SCHEMA).repartition(40)
+    one = sorted(map(tuple, hist.newest(df, 50, fan_in=1).collect()))
+    two = sorted(map(tuple, hist.newest(df, 50, fan_in=400).collect()))
+    assert one == two and len(one) == 50
+    per = hist.newest(df.withColumn("topic", (df["partition"] % 2).cast("string")), 20, groups=("topic",), fan_in=400)
+    assert sorted(r["topic"] for r in per.groupBy("topic").count().collect()) == ["0", "1"]
+    assert all(r["count"] == 20 for r in per.groupBy("topic").count().collect())
