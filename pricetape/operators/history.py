@@ -47,6 +47,21 @@ def order_desc():
     return [F.col(c).desc() for c in ORDER_COLUMNS]
 
 
+GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def allow_group_limit(spark, limit: int) -> None:
+    """Let Spark cut ranked windows inside each partition for limits up to ``limit``.
+
+    Spark only inserts its partial ``WindowGroupLimit`` for limits up to this
+    threshold (1,000 by default); above it, every row would reach the final
+    ranking. Raising it changes no result.
+    """
+    current = int(spark.conf.get(GROUP_LIMIT_THRESHOLD, "1000"))
+    if 0 <= current < limit:
+        spark.conf.set(GROUP_LIMIT_THRESHOLD, str(limit))
+
+
 def _top_ranks(df: DataFrame, limit: int, groups: tuple[str, ...]) -> DataFrame:
     """Rows of the ``limit`` best distinct order keys per group (copies of a row share its rank)."""
     w = Window.partitionBy(*groups).orderBy(*order_desc())
@@ -73,6 +88,7 @@ def newest(ticks: DataFrame, limit: int | None, groups: tuple[str, ...] = (),
         raise ValueError("limit must not be negative")
     if limit == 0:
         return rows.limit(0)
+    allow_group_limit(rows.sparkSession, limit)
     parts = fan_in if fan_in is not None else rows.rdd.getNumPartitions()
     buckets = int(math.isqrt(parts)) if parts >= 64 else 1
     if buckets > 1:

@@ -39,8 +39,9 @@ def test_snapshot_aggregates_map_side_without_a_window(spark, sf_small):
 
 
 def test_top_k_limits_before_the_single_partition_exchange(spark, sf_small):
-    text = plan(hist.cap_history(spark.read.parquet(f"{sf_small}/price_ticks.parquet"), 100))
-    assert "WindowGroupLimit" in text
+    for limit in (100, 1500, 5000):
+        text = plan(hist.cap_history(spark.read.parquet(f"{sf_small}/price_ticks.parquet"), limit))
+        assert "WindowGroupLimit" in text, limit
 
 
 def test_price_trend_has_no_window_over_a_whole_symbol(spark, sf_small):
