@@ -27,7 +27,6 @@ from pricetape.schemas import DEFAULT_TOPIC, HISTORY_COLUMNS, HISTORY_LIMIT, HIS
 from pricetape.sinks import (
     committed,
     committed_versions,
-    exists,
     latest_version_below,
     list_dirs,
     version_path,

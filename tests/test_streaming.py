@@ -14,7 +14,6 @@ from pricetape.operators.windows import window_price_stats
 from pricetape.plans import streams
 from pricetape.schemas import TOPIC_RECORD_SCHEMA, WINDOW_STATS_SCHEMA
 from pricetape.sinks import UpsertTable
-from pricetape.sources.log import file_log_stream
 from pricetape.streaming import window_job
 from pricetape.streaming.common import checkpoint_location, drain
 from pricetape.streaming.history_job import RollingHistory, SourceTracker
