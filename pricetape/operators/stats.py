@@ -106,10 +106,16 @@ def price_stats(df: DataFrame, keys: Sequence[str | Column], value: str = "price
         F.sum("_n").alias("_n"), F.sum("_fsum").alias("_fsum"), F.sum("_odd").alias("_odd"),
         F.max("_max").alias("max_price"), F.min("_min").alias("min_price"),
         F.sum("_rows").alias("_rows"))
-    exact_avg = _exact_mean_udf(F.transform("_parts", lambda p: p["_e"]),
-                                F.transform("_parts", lambda p: p["_s"]), F.col("_n"))
+    # Equal finite prices (a one-tick window, say) have that price as their exact mean;
+    # only the other groups send their (exponent, sum) pairs to Python.
+    uniform = F.col("max_price") == F.col("min_price")
+    needs_python = (F.col("_n") > 0) & (F.col("_odd") == 0) & ~uniform
+    parts = F.when(needs_python, F.col("_parts"))
+    exact_avg = _exact_mean_udf(F.transform(parts, lambda p: p["_e"]), F.transform(parts, lambda p: p["_s"]),
+                                F.col("_n"))
     avg = (F.when(F.col("_n") == 0, F.lit(None).cast("double"))
            .when(F.col("_odd") > 0, F.col("_fsum") / F.col("_n"))
+           .when(uniform, F.col("max_price"))
            .otherwise(exact_avg))
     extra_out = [F.col("_rows").cast("long").alias(count_name)] if count_name else []
     return level2.select(*key_names, avg.alias("avg_price"), "max_price", "min_price", *extra_out)
