@@ -95,28 +95,52 @@ class UpsertTable:
 
     Each batch's changed rows are stored once under ``batch=<id>``; reading
     keeps, per key, the row of the newest batch. A replayed batch finds its
-    committed folder and adds nothing. A write touches only the batch's own
-    rows, however large the table has grown.
+    committed folder and adds nothing, and a write touches only the batch's
+    own rows, however large the table has grown. Every ``compact_every``
+    batches the merged table is also stored as ``base=<id>``, and reads
+    start from the newest base, so a long-running stream does not make
+    reads slower batch after batch. Nothing is deleted.
     """
 
-    def __init__(self, root: str, keys: list[str]):
+    def __init__(self, root: str, keys: list[str], compact_every: int | None = 100):
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch={int(batch_id)}"
 
+    def base_path(self, batch_id: int) -> str:
+        return f"{self.root}/base={int(batch_id)}"
+
+    def _ids(self, spark: SparkSession, prefix: str) -> list[int]:
+        ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, self.root) if n.startswith(prefix + "=")]
+        path = self.batch_path if prefix == "batch" else self.base_path
+        return sorted(i for i in ids if committed(spark, path(i)))
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         write_once(changes, self.batch_path(batch_id))
-
-    def read(self, spark: SparkSession, schema) -> DataFrame:
-        batches = [int(n.split("=", 1)[1]) for n in list_dirs(spark, self.root) if n.startswith("batch=")]
-        paths = [self.batch_path(b) for b in sorted(batches) if committed(spark, self.batch_path(b))]
-        if not paths:
-            return spark.createDataFrame([], schema)
-        rows = spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = changes.sparkSession
+            write_once(self.read(spark, changes.schema, upto=batch_id), self.base_path(batch_id))
+
+    def read(self, spark: SparkSession, schema, upto: int | None = None) -> DataFrame:
+        """The table as of batch ``upto`` (the newest batch when None)."""
+        bases = [b for b in self._ids(spark, "base") if upto is None or b <= upto]
+        start = bases[-1] if bases else -1
+        batches = [b for b in self._ids(spark, "batch") if b > start and (upto is None or b <= upto)]
         cols = [f.name for f in schema.fields]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
+        parts = []
+        if bases:
+            parts.append(spark.read.schema(schema).parquet(self.base_path(start)).withColumn("_b", F.lit(start)))
+        if batches:
+            parts.append(spark.read.schema(schema).option("basePath", self.root)
+                         .parquet(*[self.batch_path(b) for b in batches])
+                         .withColumnRenamed("batch", "_b").select(*cols, "_b"))
+        if not parts:
+            return spark.createDataFrame([], schema)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("_b")).alias("_row"))
         return newest.select("_row.*")
 
 

@@ -188,3 +188,16 @@ def test_history_streams_equal_batch_views(spark, sf_small, small_records):
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, snap.collect()))
     kp = streams.dashboard_refresh(spark, sf_small, limit=100).first()
     assert tuple(kp) == tuple(views.kpis(hist.newest(clean, 100)).first())
+
+
+def test_upsert_table_compaction_keeps_newest_rows(spark, scratch):
+    schema = "k string, v long"
+    table = UpsertTable(f"{scratch}/t", ["k"], compact_every=2)
+    for b in range(5):
+        table.upsert(spark.createDataFrame([("a", b), ("k%d" % b, b)], schema), b)
+    table.upsert(spark.createDataFrame([("a", 99)], schema), 3)  # a replay adds nothing
+    got = dict(map(tuple, table.read(spark, spark.createDataFrame([], schema).schema).collect()))
+    assert got == {"a": 4, "k0": 0, "k1": 1, "k2": 2, "k3": 3, "k4": 4}
+    assert os.path.isdir(f"{scratch}/t/base=2") and os.path.isdir(f"{scratch}/t/base=4")
+    as_of_3 = dict(map(tuple, table.read(spark, spark.createDataFrame([], schema).schema, upto=3).collect()))
+    assert as_of_3["a"] == 3 and "k4" not in as_of_3
