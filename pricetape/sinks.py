@@ -7,6 +7,8 @@ is, so jobs can be rerun after a failure without duplicating rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,14 +82,54 @@ def latest_version_below(spark: SparkSession, root: str, bound: int) -> int | No
     return older[-1] if older else None
 
 
-def write_partitioned_by_date(df: DataFrame, path: str, ts_col: str, date_col: str = "window_date") -> DataFrame:
-    """Store ``df`` partitioned by the UTC date of ``ts_col``; a rerun replaces the dates it writes."""
-    # Range partitioning by time gives each task a contiguous span of dates, so the
-    # files written grow with tasks plus dates, not tasks times dates.
-    dated = df.withColumn(date_col, F.to_date(F.col(ts_col))).repartitionByRange(ts_col)
-    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
-    return df.sparkSession.read.schema(dated.schema).parquet(path)
+class DateReplacingTable:
+    """Rows stored by UTC date, where a rerun replaces the dates it writes. Nothing is deleted.
+
+    Each run appends its rows under ``<date_col>=<date>/run=<id>`` and then
+    commits a marker ``_runs/run=<id>``. Readers take, for every date, the
+    newest committed run that wrote it, found by listing folders, so they
+    read exactly the current files; a run that failed before its marker is
+    never seen.
+    """
+
+    def __init__(self, root: str, date_col: str = "window_date"):
+        self.root = root.rstrip("/")
+        self.date_col = date_col
+
+    def committed_runs(self, spark: SparkSession) -> set[int]:
+        runs = f"{self.root}/_runs"
+        return {int(n.split("=", 1)[1]) for n in list_dirs(spark, runs)
+                if n.startswith("run=") and committed(spark, f"{runs}/{n}")}
+
+    def write(self, df: DataFrame, ts_col: str) -> int:
+        spark = df.sparkSession
+        run = time.time_ns()
+        # Range partitioning by time gives each task a contiguous span of dates, so the
+        # files written grow with tasks plus dates, not tasks times dates.
+        dated = (df.withColumn(self.date_col, F.to_date(F.col(ts_col))).withColumn("run", F.lit(run))
+                 .repartitionByRange(ts_col))
+        dated.write.mode("append").partitionBy(self.date_col, "run").parquet(self.root)
+        write_once(spark.createDataFrame([(run,)], "run long"), f"{self.root}/_runs/run={run}")
+        return run
+
+    def current_paths(self, spark: SparkSession) -> list[str]:
+        done = self.committed_runs(spark)
+        paths = []
+        for d in list_dirs(spark, self.root):
+            if not d.startswith(self.date_col + "="):
+                continue
+            runs = [int(r.split("=", 1)[1]) for r in list_dirs(spark, f"{self.root}/{d}") if r.startswith("run=")]
+            runs = [r for r in runs if r in done]
+            if runs:
+                paths.append(f"{self.root}/{d}/run={max(runs)}")
+        return paths
+
+    def read(self, spark: SparkSession, schema) -> DataFrame:
+        paths = self.current_paths(spark)
+        if not paths:
+            return spark.createDataFrame([], schema)
+        cols = [f.name for f in schema.fields]
+        return spark.read.schema(schema).option("basePath", self.root).parquet(*paths).select(*cols)
 
 
 class UpsertTable:

@@ -201,3 +201,16 @@ def test_upsert_table_compaction_keeps_newest_rows(spark, scratch):
     assert os.path.isdir(f"{scratch}/t/base=2") and os.path.isdir(f"{scratch}/t/base=4")
     as_of_3 = dict(map(tuple, table.read(spark, spark.createDataFrame([], schema).schema, upto=3).collect()))
     assert as_of_3["a"] == 3 and "k4" not in as_of_3
+
+
+def test_date_table_rerun_replaces_dates(spark, scratch):
+    from pricetape.sinks import DateReplacingTable
+
+    t0 = dt.datetime(2024, 1, 1, 12)
+    schema = "window_start timestamp, v long"
+    table = DateReplacingTable(f"{scratch}/by_date")
+    table.write(spark.createDataFrame([(t0, 1), (t0 + dt.timedelta(days=1), 2)], schema), "window_start")
+    table.write(spark.createDataFrame([(t0 + dt.timedelta(days=1), 3), (t0 + dt.timedelta(days=1), 4)], schema),
+                "window_start")
+    got = sorted(r["v"] for r in table.read(spark, spark.createDataFrame([], schema).schema).collect())
+    assert got == [1, 3, 4]
