@@ -95,23 +95,45 @@ class UnlimitedHistory:
     Batch ``b`` is stored under ``batch=b`` (partitioned by event date inside),
     holding the batch's distinct clean ticks that no other batch stored. The
     anti join against stored ticks is on the five tick columns plus the event
-    date, so Spark prunes the stored table to the dates the batch touches.
+    date, so Spark can prune the stored table to the dates the batch touches.
+    Every ``compact_every`` batches the stored ticks are also written as one
+    ``base=b`` snapshot, and reads start from the newest base before them, so
+    each batch lists and reads a bounded number of folders. Nothing is deleted.
     """
 
-    def __init__(self, root: str, topic: str | None = DEFAULT_TOPIC):
+    def __init__(self, root: str, topic: str | None = DEFAULT_TOPIC, compact_every: int | None = 100):
         self.root = root.rstrip("/")
         self.topic = topic
+        self.compact_every = compact_every
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch={int(batch_id)}"
 
-    def _stored(self, spark: SparkSession, exclude: int | None = None) -> DataFrame | None:
-        ids = sorted(int(n.split("=", 1)[1]) for n in list_dirs(spark, self.root) if n.startswith("batch="))
-        paths = [self.batch_path(b) for b in ids if b != exclude and committed(spark, self.batch_path(b))]
-        if not paths:
-            return None
+    def base_path(self, batch_id: int) -> str:
+        return f"{self.root}/base={int(batch_id)}"
+
+    def _ids(self, spark: SparkSession, prefix: str) -> list[int]:
+        path = self.batch_path if prefix == "batch" else self.base_path
+        ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, self.root) if n.startswith(prefix + "=")]
+        return sorted(i for i in ids if committed(spark, path(i)))
+
+    def _stored(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Stored ticks of the batches below ``before`` (all when None), with their event date."""
+        bases = [b for b in self._ids(spark, "base") if before is None or b < before]
+        start = bases[-1] if bases else -1
+        batches = [b for b in self._ids(spark, "batch") if b > start and (before is None or b < before)]
         schema = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
-        return spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        cols = [f.name for f in schema.fields]
+        parts = []
+        if bases:
+            parts.append(spark.read.schema(schema).option("basePath", self.base_path(start))
+                         .parquet(self.base_path(start)).select(*cols))
+        if batches:
+            parts.append(spark.read.schema(schema).option("basePath", self.root)
+                         .parquet(*[self.batch_path(b) for b in batches]).select(*cols))
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -119,12 +141,14 @@ class UnlimitedHistory:
             return
         clean = dedup_ticks(normalize_ticks(topic_filter(batch, self.topic))).withColumn(
             "event_date", F.to_date("event_time"))
-        stored = self._stored(spark, exclude=batch_id)
+        stored = self._stored(spark, before=batch_id)
         if stored is not None:
             keys = [*HISTORY_COLUMNS, "event_date"]
             cond = [clean[c].eqNullSafe(stored[c]) for c in keys]
             clean = clean.join(stored.select(*keys), cond, "left_anti")
         write_once(clean, self.batch_path(batch_id), partition_by=["event_date"])
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            write_once(self._stored(spark, before=batch_id + 1), self.base_path(batch_id), partition_by=["event_date"])
 
     def start(self, records: DataFrame, checkpoint: str, trigger: str | None = "available_now") -> StreamingQuery:
         return foreach_batch_writer(records, self.apply, checkpoint, "append", trigger).start()

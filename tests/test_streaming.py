@@ -214,3 +214,14 @@ def test_date_table_rerun_replaces_dates(spark, scratch):
                 "window_start")
     got = sorted(r["v"] for r in table.read(spark, spark.createDataFrame([], schema).schema).collect())
     assert got == [1, 3, 4]
+
+
+def test_unlimited_history_across_compactions(spark, scratch):
+    from pricetape.streaming.history_job import UnlimitedHistory
+
+    job = UnlimitedHistory(f"{scratch}/u", compact_every=2)
+    for b, lo in enumerate(range(0, 9, 2)):
+        job.apply(records_of(spark, HISTORY_ROWS[lo:lo + 3]), b)
+    job.apply(records_of(spark, HISTORY_ROWS), 2)  # a replay adds nothing
+    assert history_rows(job.read(spark)) == [1, 2, 3, 5, 6, 7, 8, 9]
+    assert os.path.isdir(f"{scratch}/u/base=2") and os.path.isdir(f"{scratch}/u/base=4")
