@@ -167,7 +167,7 @@ def price_trend(ticks: DataFrame, partitions: int | None = None) -> DataFrame:
                                                     F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("symbol").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    blocks = broadcast_if_small(blocks.select("_pid", "symbol", "_first", "_before"))
+    blocks = broadcast_if_small(blocks.select("_pid", "symbol", "_first", "_before"), materialize=True)
     return ordered.join(blocks, ["_pid", "symbol"]).select(
         "symbol", "event_time", "price",
         (F.col("_pos") - F.col("_first") + 1 + F.col("_before")).cast("long").alias("point"))

@@ -79,8 +79,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger sides take a shuffle join."""
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = False) -> DataFrame:
+    """Hint a broadcast only after counting the rows; larger sides take a shuffle join.
+
+    With ``materialize`` the side is first written to the checkpoint folder,
+    so an expensive plan is computed once for both the count and the join.
+    """
+    if materialize:
+        df = checkpointed(df)
     n = df.count()
     if n <= limit:
         return F.broadcast(df)

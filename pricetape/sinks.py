@@ -104,10 +104,10 @@ class DateReplacingTable:
     def write(self, df: DataFrame, ts_col: str) -> int:
         spark = df.sparkSession
         run = time.time_ns()
-        # Range partitioning by time gives each task a contiguous span of dates, so the
-        # files written grow with tasks plus dates, not tasks times dates.
+        # Rebalancing on the date gives each task few dates, so files grow with dates,
+        # not tasks times dates; adaptive execution splits a date that is too large.
         dated = (df.withColumn(self.date_col, F.to_date(F.col(ts_col))).withColumn("run", F.lit(run))
-                 .repartitionByRange(ts_col))
+                 .hint("rebalance", self.date_col))
         dated.write.mode("append").partitionBy(self.date_col, "run").parquet(self.root)
         write_once(spark.createDataFrame([(run,)], "run long"), f"{self.root}/_runs/run={run}")
         return run
