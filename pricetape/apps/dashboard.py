@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         records = kafka_stream(spark, a.servers, a.topic, "latest", False, a.records_per_refresh)
     symbols = [s for s in a.symbols.split(",") if s] or None
-    refresh = DashboardRefresh(f"{folder}/views", symbols, a.tape_rows)
+    refresh = DashboardRefresh(f"{folder}/views", symbols, a.tape_rows, capped=True)
     job = RollingHistory(f"{folder}/history", a.history_limit, a.topic, on_version=refresh)
     query = job.start(records, f"{folder}/checkpoint", a.interval)
     query.awaitTermination()

@@ -143,7 +143,7 @@ def watchlist_coverage(watchlist: DataFrame, ticks: DataFrame) -> DataFrame:
         F.coalesce(F.col("ticks"), F.lit(0)).cast("long").alias("ticks"), "last_event_time")
 
 
-def price_trend(ticks: DataFrame, partitions: int | None = None) -> DataFrame:
+def price_trend(ticks: DataFrame, partitions: int | None = None, bounded: bool = False) -> DataFrame:
     """Every distinct valid tick as a per-symbol series: symbol, event_time, price, point.
 
     ``point`` is the 1-based position of the tick among its symbol's ticks by
@@ -153,8 +153,15 @@ def price_trend(ticks: DataFrame, partitions: int | None = None) -> DataFrame:
     partitions. Each row's position in its partition is numbered locally,
     and a small table of per-(partition, symbol) counts supplies how many of
     the symbol's ticks sit in earlier partitions.
+
+    ``bounded=True`` is for inputs known to be small, such as a history
+    capped at a few thousand rows: a window per symbol then costs one job
+    instead of the checkpoint and join.
     """
     h = history(ticks)
+    if bounded:
+        per_symbol = Window.partitionBy("symbol").orderBy(*ORDER_COLUMNS)
+        return h.select("symbol", "event_time", "price", F.row_number().over(per_symbol).cast("long").alias("point"))
     spark = h.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (h.repartitionByRange(n, "symbol", *ORDER_COLUMNS)

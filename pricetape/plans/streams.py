@@ -132,7 +132,7 @@ def unlimited_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, tables_dir: str, limit: int = HISTORY_LIMIT) -> DataFrame:
     """Refresh every dashboard view per history version; return the final headline figures."""
     root = run_folder(spark, "dashboard")
-    refresh = DashboardRefresh(f"{root}/views")
+    refresh = DashboardRefresh(f"{root}/views", capped=limit is not None)
     job = RollingHistory(f"{root}/history", limit, on_version=refresh)
     drain(job.start(_stream(spark, tables_dir), f"{root}/checkpoint"))
     kp = refresh.read(spark, "kpis", KPI_SCHEMA)

@@ -177,14 +177,18 @@ VIEW_NAMES = ("kpis", "symbols", "snapshot", "trend", "summary", "tape")
 
 
 def dashboard_views(history_df: DataFrame, symbols: list[str] | None = None, tape_rows: int = 40,
-                    summary_span: str = "3 minutes") -> dict[str, DataFrame]:
-    """All dashboard views of one history version: the symbol list comes before the selection."""
+                    summary_span: str = "3 minutes", capped: bool = True) -> dict[str, DataFrame]:
+    """All dashboard views of one history version: the symbol list comes before the selection.
+
+    ``capped`` says the history holds at most a few thousand rows, so views
+    may rank it in one task.
+    """
     selected = views.filter_symbols(history_df, symbols)
     return {
         "symbols": views.symbol_list(history_df),
         "kpis": views.kpis(selected),
         "snapshot": views.latest_snapshot(selected),
-        "trend": views.price_trend(selected),
+        "trend": views.price_trend(selected, bounded=capped),
         "summary": views.trailing_summary(selected, summary_span),
         "tape": views.live_tape(selected, tape_rows),
     }
@@ -193,10 +197,11 @@ def dashboard_views(history_df: DataFrame, symbols: list[str] | None = None, tap
 class DashboardRefresh:
     """Recompute and store every dashboard view after each new rolling-history version."""
 
-    def __init__(self, root: str, symbols: list[str] | None = None, tape_rows: int = 40):
+    def __init__(self, root: str, symbols: list[str] | None = None, tape_rows: int = 40, capped: bool = True):
         self.root = root.rstrip("/")
         self.symbols = symbols
         self.tape_rows = tape_rows
+        self.capped = capped
 
     def view_root(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -204,7 +209,7 @@ class DashboardRefresh:
     def __call__(self, history_df: DataFrame, version: int) -> None:
         cached = history_df.cache()
         try:
-            for name, df in dashboard_views(cached, self.symbols, self.tape_rows).items():
+            for name, df in dashboard_views(cached, self.symbols, self.tape_rows, capped=self.capped).items():
                 write_version(df, self.view_root(name), version)
         finally:
             cached.unpersist()

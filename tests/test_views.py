@@ -141,3 +141,9 @@ def test_two_round_top_k_equals_one_round(spark):
     per = hist.newest(df.withColumn("topic", (df["partition"] % 2).cast("string")), 20, groups=("topic",), fan_in=400)
     assert sorted(r["topic"] for r in per.groupBy("topic").count().collect()) == ["0", "1"]
     assert all(r["count"] == 20 for r in per.groupBy("topic").count().collect())
+
+
+def test_bounded_trend_equals_partitioned_trend(ticks):
+    a = sorted(map(tuple, views.price_trend(ticks, partitions=3).collect()))
+    b = sorted(map(tuple, views.price_trend(ticks, bounded=True).collect()))
+    assert a == b
