@@ -72,8 +72,10 @@ def strict_fields(text: Column, on_bad_time: str = "null") -> Column:
 
     symbol: a string as is, a number as its text. price: a JSON number,
     including bare NaN and +/-Infinity; a quoted value is null. event_time: an
-    ISO-8601 string, else null. With ``on_bad_time="error"`` an event_time
-    string that is not a valid date-time fails the query instead.
+    ISO-8601 string, else null. With ``on_bad_time="error"`` the struct also
+    holds ``_guard``, which fails the query on an event_time string that is
+    not a valid date-time; filter on it so the check runs however the rows
+    are consumed (a projection of an unused column would be pruned away).
     """
     if on_bad_time not in ("null", "error"):
         raise ValueError("on_bad_time must be 'null' or 'error'")
@@ -86,13 +88,16 @@ def strict_fields(text: Column, on_bad_time: str = "null") -> Column:
              .otherwise(raw_price))
     time_text = j.getField("event_time")
     event_time = iso_event_time(time_text)
+    fields = [j.getField("symbol").alias("symbol"), price.alias("price"),
+              event_time.cast("timestamp").alias("event_time")]
     if on_bad_time == "error":
         time_token = F.from_json(text, "event_time VARIANT").getField("event_time")
         unparseable = time_text.isNotNull() & event_time.isNull() & is_string(time_token)
-        event_time = F.when(unparseable, F.raise_error(
-            F.concat(F.lit("unparseable event_time in tick message: "), time_text))).otherwise(event_time)
-    return F.struct(j.getField("symbol").alias("symbol"), price.alias("price"),
-                    event_time.cast("timestamp").alias("event_time"))
+        # A guard for a filter: true for every record, or the error that ends the query.
+        guard = F.when(unparseable, F.raise_error(
+            F.concat(F.lit("unparseable event_time in tick message: "), time_text))).otherwise(F.lit(True))
+        fields.append(guard.alias("_guard"))
+    return F.struct(*fields)
 
 
 # ---------------------------------------------------------------- lenient and clean

@@ -28,7 +28,11 @@ def decode_strict(records: DataFrame, on_bad_time: str = "null", keep: tuple[str
     ``on_bad_time="error"`` fails the query on an unparseable event_time string.
     """
     t = strict_fields(message_text(F.col("value")), on_bad_time).alias("_t")
-    return records.select(*keep, t).select("_t.symbol", "_t.price", "_t.event_time", *keep)
+    out = records.select(*keep, t)
+    if on_bad_time == "error":
+        # A filter is never pruned: the check runs even when only rows are counted.
+        out = out.where(F.col("_t._guard"))
+    return out.select("_t.symbol", "_t.price", "_t.event_time", *keep)
 
 
 def decode_lenient(records: DataFrame) -> DataFrame:

@@ -150,6 +150,8 @@ def test_strict_fixed_schema(records):
 def test_strict_error_mode_fails_on_bad_time_string(spark, records):
     with pytest.raises(Exception, match="unparseable event_time"):
         decode.decode_strict(records, on_bad_time="error").collect()
+    with pytest.raises(Exception, match="unparseable event_time"):
+        decode.decode_strict(records, on_bad_time="error").count()
     fine = records.where(~F.col("offset").isin(20, 21, 22, 23))
     assert decode.decode_strict(fine, on_bad_time="error").count() == fine.count()
 
