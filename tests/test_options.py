@@ -40,3 +40,23 @@ def test_entry_point_arguments_win_over_environment(monkeypatch):
     assert p.parse_args([]).topic == "from-env"
     assert p.parse_args(["--topic", "given"]).topic == "given"
     assert parse_bool("False") is False and parse_bool("TRUE") is True
+
+
+def test_producer_and_dashboard_entry_points_offline(spark, sf_small, scratch):
+    from pricetape.apps import dashboard, producer
+    from pricetape.schemas import KPI_SCHEMA
+    from pricetape.streaming.history_job import DashboardRefresh, SourceTracker
+
+    producer.main(["--responses", f"{sf_small}/quote_responses.parquet", "--out-folder", f"{scratch}/published",
+                   "--symbols", "ZUBUSDX"])
+    published = spark.read.parquet(f"{scratch}/published")
+    assert published.count() > 0 and set(published.columns) >= {"value", "topic"}
+
+    log_dir = f"{scratch}/log"
+    spark.read.parquet(f"{sf_small}/topic_records.parquet").write.parquet(log_dir)
+    dashboard.main(["--source-dir", log_dir, "--servers", "localhost:9092", "--topic", "quotes.live",
+                    "--interval", "available_now",
+                    "--history-limit", "200", "--work-dir", f"{scratch}/dash"])
+    folder = SourceTracker(f"{scratch}/dash").folder_for(spark, "localhost:9092", "quotes.live")
+    kpis = DashboardRefresh(f"{folder}/views").read(spark, "kpis", KPI_SCHEMA).first()
+    assert kpis["total_events"] == 200
