@@ -2,35 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetape.functions.formatting import seconds_between
-from pricetape.session import checkpointed, keep_where
+from pricetape.operators.ordered import running_before
+from pricetape.session import keep_where
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
 
 def prior_max_event_time(records: DataFrame, order=ARRIVAL_ORDER, partitions: int | None = None) -> DataFrame:
-    """Add ``prior_max``: the greatest event_time among rows earlier in ``order``, over all rows.
+    """Add ``prior_max``: the greatest event_time among rows earlier in ``order``, over the whole log.
 
-    A running maximum over the whole log, computed without a global window:
-    the rows are range partitioned on ``order`` (balanced, so a burst is split
-    over several tasks), each partition keeps a running maximum, and a small
-    table of per-partition maxima carries the value across partitions. Rows
-    equal in ``order`` are copies, which cannot change whether a row is behind.
+    A log-wide running maximum computed over balanced range partitions (see
+    ``operators.ordered``). Rows equal in ``order`` are copies, which cannot
+    change whether a row is behind.
     """
-    spark = records.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = checkpointed(records.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
-    carry = (ordered.groupBy("_pid").agg(F.max("event_time").alias("_pmax"))
-             .withColumn("_carry", F.max("_pmax").over(
-                 Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-             .select("_pid", "_carry"))
-    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: its size is bounded by the partition count.
-    out = ordered.withColumn("_prev", F.max("event_time").over(within)).join(F.broadcast(carry), "_pid")
-    return out.withColumn("prior_max", F.greatest("_prev", "_carry")).drop("_pid", "_prev", "_carry")
+    return running_before(records, [], list(order), "event_time", "max", "prior_max", partitions)
 
 
 def late_tick_audit(decoded: DataFrame, delay: str = "2 minutes") -> DataFrame:
