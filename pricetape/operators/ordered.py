@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetape.session import broadcast_if_small, checkpointed
+from pricetape.session import broadcast_if_small, checkpointed, shuffle_partitions
 
 _AGGREGATES = {"max": F.max, "min": F.min, "sum": F.sum}
 
@@ -29,7 +29,7 @@ def running_before(df: DataFrame, groups: Sequence[str], order: Sequence[str | C
     """
     agg = _AGGREGATES[how]
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ordered = checkpointed(df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id()))
     totals = ordered.groupBy("_pid", *groups).agg(agg(value).alias("_total"))
     # One row per (partition, group): at most partitions + groups rows, counted before broadcasting.

@@ -23,7 +23,7 @@ from pricetape.functions.formatting import round_price, seconds_between, seconds
 from pricetape.operators.history import dedup_ticks, history, newest, order_desc, valid_ticks
 from pricetape.operators.stats import price_stats
 from pricetape.schemas import HISTORY_COLUMNS, ORDER_COLUMNS, PRICE_DECIMALS
-from pricetape.session import broadcast_if_small, checkpointed
+from pricetape.session import broadcast_if_small, checkpointed, shuffle_partitions
 
 
 def newest_event_time(ticks: DataFrame) -> _dt.datetime | None:
@@ -163,7 +163,7 @@ def price_trend(ticks: DataFrame, partitions: int | None = None, bounded: bool =
         per_symbol = Window.partitionBy("symbol").orderBy(*ORDER_COLUMNS)
         return h.select("symbol", "event_time", "price", F.row_number().over(per_symbol).cast("long").alias("point"))
     spark = h.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ordered = (h.repartitionByRange(n, "symbol", *ORDER_COLUMNS)
                .sortWithinPartitions("symbol", *ORDER_COLUMNS)
                .withColumn("_pid", F.spark_partition_id())
