@@ -17,7 +17,7 @@ from pricetape.session import run_folder, use_utc
 from pricetape.sinks import UpsertTable, write_once
 from pricetape.sources.log import file_log_stream, table_log_stream, write_file_log
 from pricetape.streaming import window_job
-from pricetape.streaming.common import checkpoint_location, drain, foreach_batch_writer
+from pricetape.streaming.common import checkpoint_location, drain, foreach_batch_writer, state_partitions
 from pricetape.streaming.history_job import (
     DashboardRefresh,
     RollingHistory,
@@ -41,7 +41,8 @@ def run_window_stats(spark: SparkSession, records: DataFrame, root: str, mode: s
     """
     base = checkpoint_location(root, mode)
     table = UpsertTable(f"{base}/windows", window_job.STATS_KEYS)
-    drain(window_job.start_upsert(window_job.window_changelog(records, topic), table, f"{base}/checkpoint"))
+    with state_partitions(spark):
+        drain(window_job.start_upsert(window_job.window_changelog(records, topic), table, f"{base}/checkpoint"))
     return window_job.read_upsert_table(spark, table)
 
 
@@ -59,7 +60,8 @@ def closed_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows appended once the watermark closes them, as stored by the Parquet file sink."""
     root = run_folder(spark, "closed_windows")
     changelog = window_job.window_changelog(_stream(spark, tables_dir))
-    drain(window_job.start_closed_windows(changelog, f"{root}/table", f"{root}/checkpoint"))
+    with state_partitions(spark):
+        drain(window_job.start_closed_windows(changelog, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.schema(WINDOW_STATS_SCHEMA).parquet(f"{root}/table")
 
 
@@ -106,7 +108,8 @@ def latest_price_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
 
-    drain(foreach_batch_writer(changelog, merge, f"{root}/checkpoint", "update").start())
+    with state_partitions(spark):
+        drain(foreach_batch_writer(changelog, merge, f"{root}/checkpoint", "update").start())
     schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("price", T.DoubleType()),
                            T.StructField("event_time", T.TimestampType()),
                            T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
@@ -162,7 +165,8 @@ def _replay_window_job(spark: SparkSession, tables_dir: str, records_per_batch:
     # Keep one progress report per micro-batch of this run (a few hundred bytes each).
     spark.conf.set(key, "1000000")
     try:
-        q = drain(foreach_batch_writer(changelog, land, f"{root}/checkpoint", "update").start())
+        with state_partitions(spark):
+            q = drain(foreach_batch_writer(changelog, land, f"{root}/checkpoint", "update").start())
     finally:
         spark.conf.set(key, before)
     return f"{root}/changes", window_job.progress_rows(q)

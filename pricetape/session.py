@@ -36,7 +36,7 @@ def builder(app_name: str = "pricetape", master: str | None = None) -> SparkSess
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, or the cluster's task slots when it is not a number."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", "")
+    value = str(spark.conf.get("spark.sql.shuffle.partitions"))
     return int(value) if value.isdigit() else spark.sparkContext.defaultParallelism
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -45,3 +46,24 @@ def foreach_batch_writer(stream: DataFrame, fn, checkpoint: str, output_mode: st
     if name:
         w = w.queryName(name)
     return with_trigger(w, trigger)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start a new stateful stream with ``n`` shuffle partitions (default: one per task slot).
+
+    Every micro-batch of a stateful query touches each of its state
+    partitions, and Spark fixes their number in the checkpoint when the query
+    first starts; a count sized for large batch shuffles makes every small
+    micro-batch slow. A resumed query keeps the number in its checkpoint.
+    The session setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = str(spark.conf.get(key))
+    want = n or spark.sparkContext.defaultParallelism
+    if not before.isdigit() or int(before) > want:
+        spark.conf.set(key, str(want))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
