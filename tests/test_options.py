@@ -60,3 +60,20 @@ def test_producer_and_dashboard_entry_points_offline(spark, sf_small, scratch):
     folder = SourceTracker(f"{scratch}/dash").folder_for(spark, "localhost:9092", "quotes.live")
     kpis = DashboardRefresh(f"{folder}/views").read(spark, "kpis", KPI_SCHEMA).first()
     assert kpis["total_events"] == 200
+
+
+def test_state_partitions_is_scoped(spark):
+    from pricetape.streaming.common import state_partitions
+
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "500")
+    try:
+        with state_partitions(spark, 6):
+            assert spark.conf.get(key) == "6"
+        assert spark.conf.get(key) == "500"
+        spark.conf.set(key, "3")
+        with state_partitions(spark, 6):
+            assert spark.conf.get(key) == "3"  # a smaller setting is kept
+    finally:
+        spark.conf.set(key, before)
