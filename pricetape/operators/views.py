@@ -65,14 +65,16 @@ def trailing_window(ticks: DataFrame, span: str = "3 minutes",
     return dedup_ticks(v.where(_since(anchor, span)))
 
 
-def kpis(ticks: DataFrame, span: str = "1 minute") -> DataFrame:
+def kpis(ticks: DataFrame, span: str = "1 minute", anchor: _dt.datetime | None = None) -> DataFrame:
     """One row: total_events, tracked_symbols, last_event_time, events_last_minute.
 
     Counts are over distinct valid ticks; the last-minute count is a count,
-    not a rate. No ticks give (0, 0, null, 0).
+    not a rate. No ticks give (0, 0, null, 0). ``anchor`` may pass in the
+    newest event time when the caller already has it.
     """
     v = valid_ticks(ticks)
-    anchor = newest_event_time(v)
+    if anchor is None:
+        anchor = newest_event_time(v)
     rows = dedup_ticks(v)
     return rows.agg(
         F.count(F.lit(1)).alias("total_events"),

@@ -184,12 +184,14 @@ def dashboard_views(history_df: DataFrame, symbols: list[str] | None = None, tap
     may rank it in one task.
     """
     selected = views.filter_symbols(history_df, symbols)
+    # One newest event time serves both views that count back from it.
+    anchor = views.newest_event_time(selected)
     return {
         "symbols": views.symbol_list(history_df),
-        "kpis": views.kpis(selected),
+        "kpis": views.kpis(selected, anchor=anchor),
         "snapshot": views.latest_snapshot(selected),
         "trend": views.price_trend(selected, bounded=capped),
-        "summary": views.trailing_summary(selected, summary_span),
+        "summary": views.trailing_summary(selected, summary_span, anchor=anchor),
         "tape": views.live_tape(selected, tape_rows),
     }
 
