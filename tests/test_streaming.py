@@ -225,3 +225,20 @@ def test_unlimited_history_across_compactions(spark, scratch):
     job.apply(records_of(spark, HISTORY_ROWS), 2)  # a replay adds nothing
     assert history_rows(job.read(spark)) == [1, 2, 3, 5, 6, 7, 8, 9]
     assert os.path.isdir(f"{scratch}/u/base=2") and os.path.isdir(f"{scratch}/u/base=4")
+
+
+def test_window_replay_reports(spark, sf_small, small_records):
+    revisions = streams.late_window_revisions(spark, sf_small, records_per_batch=400)
+    rows = revisions.collect()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r["window_start"], r["symbol"]), []).append((r["batch_id"], r["revision"]))
+    for seq in by_key.values():
+        seq.sort()
+        assert [rev for _, rev in seq] == list(range(1, len(seq) + 1))
+    progress = streams.watermark_progress(spark, sf_small, records_per_batch=400).orderBy("batch_id").collect()
+    assert [p["batch_id"] for p in progress] == list(range(len(progress)))
+    assert sum(p["input_rows"] for p in progress) == small_records.count()
+    assert all(p["input_rows"] <= 400 for p in progress)
+    marks = [p["watermark"] for p in progress]
+    assert marks == sorted(marks)
