@@ -1,9 +1,11 @@
-"""Readers for the tables of texts: documents, pages, labels and embeddings."""
+"""Readers for the tables of texts, and stored intermediate results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetape.session import run_folder
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -12,3 +14,13 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, text, lang, source, n_chars."""
     return table(spark, tables_dir, "documents")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df``, computed once and stored in the shared work folder.
+
+    Later steps read the files, so a lost executor costs no work before them.
+    """
+    path = f"{run_folder(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
