@@ -12,6 +12,7 @@ documents at random.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +61,23 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, share
             .drop("_weight", "_limit", "_total", "_level"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _log_factorial(n: Column) -> Column:
     """ln(n!) by Stirling's series, moved up by eight so that it is exact to 1e-12 from 0 on."""
-    x = n + F.lit(9.0)
-    series = ((x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi)
-              + 1 / (12 * x) - 1 / (360 * x * x * x) + 1 / (1260 * x * x * x * x * x))
-    return series - sum((F.log(n + float(k)) for k in range(2, 9)), F.log(n + 1.0))
+    def series(x: Column) -> Column:
+        moved = (x - 8) * (x - 7) * (x - 6) * (x - 5) * (x - 4) * (x - 3) * (x - 2) * (x - 1)
+        return ((x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) - F.log(moved)
+                + 1 / (12 * x) - 1 / (360 * x * x * x) + 1 / (1260 * x * x * x * x * x))
+
+    return _let(n + F.lit(9.0), series)
+
+
+def _log_choose(n: Column, k: Column) -> Column:
+    return _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
 
 
 def hypergeometric(total: Column, good: Column, drawn: Column, chance: Column) -> Column:
@@ -74,21 +86,25 @@ def hypergeometric(total: Column, good: Column, drawn: Column, chance: Column) -
     The inverse of the distribution at ``chance``, summed over every count that
     has a probability to speak of (12 standard deviations about the mean).
     """
-    mean = drawn * good / total
-    reach = F.lit(12.0) * F.sqrt(mean * (1 - good / total)) + 12
-    low = F.greatest(F.lit(0), drawn + good - total, F.floor(mean - reach)).cast("long")
-    high = F.least(drawn, good, F.ceil(mean + reach)).cast("long")
-    choose = lambda n, k: _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
-    first = F.exp(choose(good, low) + choose(total - good, drawn - low) - choose(total, drawn))
+    def bounds(mean: Column) -> Column:
+        reach = F.lit(12.0) * F.sqrt(mean * (1 - good / total)) + 12
+        return F.struct(F.greatest(F.lit(0), drawn + good - total, F.floor(mean - reach)).cast("long").alias("low"),
+                        F.least(drawn, good, F.ceil(mean + reach)).cast("long").alias("high"))
 
     def step(state: Column, k: Column) -> Column:
         ratio = (good - k) * (drawn - k) / ((k + 1) * (total - good - drawn + k + 1))
-        return F.struct((state["at"] + (state["sum"] < chance).cast("long")).alias("at"),
-                        (state["sum"] + state["p"] * ratio).alias("sum"), (state["p"] * ratio).alias("p"))
+        return _let(state["p"] * ratio, lambda p: F.struct(
+            (state["at"] + (state["sum"] < chance).cast("long")).alias("at"), (state["sum"] + p).alias("sum"), p.alias("p")))
+
+    def walk(span: Column) -> Column:
+        low, high = span["low"], span["high"]
+        first = F.exp(_log_choose(good, low) + _log_choose(total - good, drawn - low) - _log_choose(total, drawn))
+        start = _let(first, lambda p: F.struct(low.alias("at"), p.alias("sum"), p.alias("p")))
+        walked = F.aggregate(F.sequence(low, F.greatest(low, high - 1)), start, step, lambda s: s["at"])
+        return F.least(walked, high)
 
-    start = F.struct(low.alias("at"), first.alias("sum"), first.alias("p"))
-    walked = F.aggregate(F.sequence(low, F.greatest(low, high - 1)), start, step, lambda s: s["at"])
-    return F.when((total == 0) | (drawn == 0) | (good == 0), F.lit(0).cast("long")).otherwise(F.least(walked, high))
+    return (F.when((total == 0) | (drawn == 0) | (good == 0), F.lit(0).cast("long"))
+            .otherwise(_let(_let(drawn * good / total, bounds), walk)))
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -106,10 +122,10 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
         def draw(state: Column, quota: Column) -> Column:
             good = quota["blocks"]
-            taken = hypergeometric(state["total"], good, state["drawn"],
-                                   _uniform(F.lit(seed), F.lit(level), shard, quota["source_no"]))
-            return F.struct((state["total"] - good).alias("total"), (state["drawn"] - taken).alias("drawn"),
-                            F.concat(state["out"], F.array(taken)).alias("out"))
+            chance = _uniform(F.lit(seed), F.lit(level), shard, quota["source_no"])
+            return _let(hypergeometric(state["total"], good, state["drawn"], chance), lambda taken: F.struct(
+                (state["total"] - good).alias("total"), (state["drawn"] - taken).alias("drawn"),
+                F.concat(state["out"], F.array(taken)).alias("out")))
 
         start = F.struct(total.alias("total"), F.ceil(total / 2).cast("long").alias("drawn"),
                          F.array().cast("array<bigint>").alias("out"))
