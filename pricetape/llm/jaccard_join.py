@@ -1,13 +1,14 @@
 """All texts whose word shingles have a Jaccard similarity of 0.8 or more, by PartEnum signatures.
 
-Two sets of nearly equal size that are so similar differ in at most ``k``
-shingles. The shingle domain is partitioned into ``k + 1`` parts, so at least one
-part holds the same shingles of both. A set's signatures are the hashes of its
-parts; sets that share one are candidates, and candidates are compared exactly.
+Two sets of nearly equal size that are so similar differ in few shingles. The
+shingle domain is partitioned, and a set's signatures are the hashes of what it
+holds in each part; as the few differences leave parts alone, similar sets share
+a signature. Sets that share one are candidates, and candidates are compared
+exactly.
 
 Equal sets are one node. A group of similar sets is not compared pair by pair:
-each set is first compared with one leader, and then only sets that are not yet
-connected with each other.
+each set is first compared with the likeliest of the leaders that it shares
+signatures with, and then only with sets that it is not yet connected with.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricetape.llm.components import components
 from pricetape.llm.tables import documents, saved
@@ -28,33 +30,33 @@ from pricetape.session import broadcast_if_small
 
 # Sizes from one of these on, up to the next, are a band.
 _GROWTH = 1.5
-# Chance that two similar sets share no filled part, at most.
-_MISS = 1e-9
-# 64-bit words of a set's parity sketch.
-_SKETCH = 16
+# Chance that two sets at the least similarity share no signature, at most.
+_MISS = 1e-7
+# 64-bit words of a set's parity sketch, and leaders that a set is compared with.
+_SKETCH, _LEADERS = 16, 3
+SKETCH = [f"sketch{i}" for i in range(_SKETCH)]
 
 
 @lru_cache
 def size_bands() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First size, number of parts and number of partitionings of each band.
+    """First size, number of parts and number of signatures of each band.
 
     A pair belongs to the band of its larger set, of at most ``u`` shingles. As
     it shares 8 of 9 shingles of both sets' total, it differs in ``k <= 2 u / 9``.
-    In a small set the part that both share may be empty, which says nothing;
-    so its domain is partitioned several times, until a miss is less likely
-    than one in a billion.
+    With half as many parts as differences, a part is the same in both with a
+    chance of one in seven, while less similar sets seldom share one. Parts of
+    one or more partitionings are used until a miss is as rare as ``_MISS``.
     """
-    first, parts, times = [1], [], []
+    first, parts, used = [1], [], []
     while first[-1] < 1 << 40:
         low = first[-1]
         first.append(max(low + 1, math.ceil(low * _GROWTH)))
         k = 2 * (first[-1] - 1) // 9
-        parts.append(k + 1)
-        common = math.ceil(0.8 * low)
-        # All differences in parts of their own, and every common shingle in those too.
-        miss = (math.lgamma(k + 2) - k * math.log(k + 1) + common * math.log(k / (k + 1))) if k else -math.inf
-        times.append(max(1, math.ceil(math.log(_MISS) / min(miss, -1e-9))) if k else 0)
-    return np.array(first[:-1]), np.array(parts), np.array(times)
+        n = max(k // 2 + 1, min(k + 1, 4))
+        parts.append(n)
+        alike = (1 - 1 / n) ** k * (1 - (1 - 1 / n) ** math.ceil(0.8 * low)) if k else 1
+        used.append(math.ceil(math.log(_MISS) / math.log1p(-alike)) if k else 0)
+    return np.array(first[:-1]), np.array(parts), np.array(used)
 
 
 def signatures(own: np.ndarray) -> np.ndarray:
@@ -63,17 +65,20 @@ def signatures(own: np.ndarray) -> np.ndarray:
     A set takes part in its own band and in each higher one whose smallest sets
     are not too large for it. Parts without shingles have no signature.
     """
-    first, parts, times = size_bands()
+    first, parts, used = size_bands()
     size = len(own)
     band = int(np.searchsorted(first, size, "right")) - 1
     out = []
     while band < len(first) and (first[band] <= size or 4 * first[band] <= 5 * size):
-        for turn in range(times[band]):
+        for turn, done in enumerate(range(0, used[band], parts[band])):
             hashes = own if not turn else np.sort(mix(own + np.uint64(turn)))
             part = (hashes >> np.uint64(32)) * np.uint64(parts[band]) >> np.uint64(32)
-            starts = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1))
-            key = part[starts] + np.uint64((band << 48) + (turn << 40))
-            out.append(np.add.reduceat(mix(hashes), starts) ^ mix(key))
+            # The last partitioning may need only its first parts.
+            part = part[:np.searchsorted(part, np.uint64(used[band] - done))]
+            if len(part):
+                starts = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1))
+                key = part[starts] + np.uint64((band << 48) + (turn << 40))
+                out.append(np.add.reduceat(mix(hashes[:len(part)]), starts) ^ mix(key))
         band += 1
     return mix(np.concatenate(out)) if out else np.zeros(0, np.uint64)
 
@@ -95,29 +100,29 @@ def _sketch(own: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, text: str, keep: str) -> DataFrame:
-    """``doc``, n_shingles, the name of the ``shingle_set`` (null if empty) and its ``sketch`` for each row."""
+    """``doc``, n_shingles, the name of the ``shingle_set`` (null if empty) and its sketch for each row."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = np.zeros(batch.num_rows, np.int64)
             names: list[int | None] = [None] * batch.num_rows
-            sketches: list[np.ndarray | None] = [None] * batch.num_rows
+            sketches = np.zeros((_SKETCH, batch.num_rows), np.int64)
             for row, own, name in _sets(batch.column(1)):
-                size[row], names[row], sketches[row] = len(own), name, _sketch(own)
+                size[row], names[row], sketches[:, row] = len(own), name, _sketch(own)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size), pa.array(names, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
-                names=["doc", "n_shingles", "shingle_set", "sketch"])
+                [batch.column(0), pa.array(size), pa.array(names, pa.int64()), *map(pa.array, sketches)],
+                names=["doc", "n_shingles", "shingle_set", *SKETCH])
 
     kind = docs.schema[keep].dataType.simpleString()
     return docs.select(keep, text).mapInArrow(
-        describe, f"doc {kind}, n_shingles long, shingle_set long, sketch array<bigint>")
+        describe, f"doc {kind}, n_shingles long, shingle_set long, {' long, '.join(SKETCH)} long")
 
 
 def shared_signatures(docs: DataFrame, text: str) -> DataFrame:
-    """``signature`` and ``shingle_set`` wherever different sets share a signature, with the first such set as ``leader``.
+    """``signature`` and ``shingle_set`` wherever different sets share a signature, with one such set as ``leader``.
 
     Copies in one partition are dropped before the shuffle. Rows then come
-    sorted by signature, so a task holds one batch of them, however many sets
-    share one.
+    sorted by signature, and at random within one, so a task holds one batch of
+    them, however many sets share one, and leaders differ by signature.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -161,23 +166,19 @@ def shared_signatures(docs: DataFrame, text: str) -> DataFrame:
             yield pa.record_batch({"signature": signature[give], "shingle_set": own[give], "leader": leaders[give]})
 
     return (docs.select(text).mapInArrow(sign, "signature long, shingle_set long")
-            .repartition("signature").sortWithinPartitions("signature", "shingle_set")
+            .repartition("signature").sortWithinPartitions("signature", F.xxhash64("signature", "shingle_set"))
             .mapInArrow(shared, "signature long, shingle_set long, leader long"))
 
 
-def _may_match(a: str, b: str) -> Column:
-    """Whether sizes and sketches allow a similarity of 0.8; never false for a pair that has it."""
-    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    apart = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda s, n: s + n)
-    return ((5 * F.least(f"{a}.n_shingles", f"{b}.n_shingles") >= 4 * F.greatest(f"{a}.n_shingles", f"{b}.n_shingles"))
-            & (9 * apart <= total))
+def _apart(a: str, b: str) -> Column:
+    """In how many shingles two sets differ at least."""
+    return sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in SKETCH), F.lit(0))
 
 
-def _candidates(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.shingle_set"))
-            .join(sets.alias("y"), (F.col("b") == F.col("y.shingle_set")) & _may_match("x", "y"))
-            .select("a", "b", F.col("x.doc").alias("a_doc"), F.col("y.doc").alias("b_doc")))
+def _may_match(a: str, b: str) -> Column:
+    """Whether sizes and sketches allow a similarity of 0.8; never false for a pair that has it."""
+    small, large = (f(f"{a}.n_shingles", f"{b}.n_shingles") for f in (F.least, F.greatest))
+    return (5 * small >= 4 * large) & (9 * _apart(a, b) <= small + large)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, keep: str) -> DataFrame:
@@ -210,23 +211,29 @@ def similar_texts(docs: DataFrame, text: str = "text", keep: str = "doc_id") ->
     """
     rows = saved(shingle_sets(docs, text, keep), "shingle_sets")
     sets = rows.where("shingle_set is not null").groupBy("shingle_set").agg(
-        F.min("doc").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        F.min("doc").alias("doc"), *(F.first(c).alias(c) for c in ("n_shingles", *SKETCH)))
     shared = saved(shared_signatures(docs, text), "shared_signatures")
 
-    led = _candidates(shared.where("leader <> shingle_set").select(F.col("leader").alias("a"), F.col("shingle_set").alias("b")).distinct(), sets)
-    led = led.groupBy("b").agg(F.min(F.struct("a", "a_doc", "b_doc")).alias("x")).select("x.a", "b", "x.a_doc", "x.b_doc")
+    led = shared.where("leader <> shingle_set").select("leader", "shingle_set").distinct()
+    likeliest = Window.partitionBy("b").orderBy("apart", "a")
+    led = (led.join(sets.alias("x"), F.col("leader") == F.col("x.shingle_set"))
+           .join(sets.alias("y"), (led["shingle_set"] == F.col("y.shingle_set")) & _may_match("x", "y"))
+           .select(F.col("leader").alias("a"), led["shingle_set"].alias("b"), F.col("x.doc").alias("a_doc"),
+                   F.col("y.doc").alias("b_doc"), _apart("x", "y").alias("apart"))
+           .withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= _LEADERS).drop("apart", "rank"))
     links = saved(_verified(led, docs, text, keep), "links")
     joined = components(links)
 
     # What is left: sets that share a signature but are not connected yet.
     placed = shared.join(joined, F.col("shingle_set") == F.col("node"), "left").select(
         "signature", "shingle_set", F.coalesce("component", "shingle_set").alias("component"))
-    open_ = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = saved(placed.join(open_, "signature", "left_semi"), "open_signatures")
+    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = saved(placed.join(mixed, "signature", "left_semi").join(sets, "shingle_set"), "open_signatures")
     pairs = (placed.alias("x").join(placed.alias("y"), (F.col("x.signature") == F.col("y.signature"))
-                                    & (F.col("x.component") < F.col("y.component")))
-             .select(F.col("x.shingle_set").alias("a"), F.col("y.shingle_set").alias("b")).distinct())
-    more = saved(_verified(_candidates(pairs, sets), docs, text, keep), "links")
+                                    & (F.col("x.component") < F.col("y.component")) & _may_match("x", "y"))
+             .select(F.col("x.shingle_set").alias("a"), F.col("y.shingle_set").alias("b"),
+                     F.col("x.doc").alias("a_doc"), F.col("y.doc").alias("b_doc")).distinct())
+    more = saved(_verified(pairs, docs, text, keep), "links")
     joined = components(links.union(more))
 
     # The smallest row id of each component, for every set that is in one.
