@@ -28,7 +28,7 @@ from pricetape.llm.tables import documents, saved
 from pricetape.llm.words import BLANK, LOWER, Texts, texts, words
 
 # Bytes of context, and of text in a block.
-DEPTH, BLOCK_BYTES = 5, 32 << 20
+DEPTH, BLOCK_BYTES = 5, 24 << 20
 # Byte strings whose subtrees one task mixes at a time, about.
 GROUP_STRINGS = 250_000
 SPACE, END = 0x20, 0x0A
