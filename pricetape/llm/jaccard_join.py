@@ -245,6 +245,20 @@ def similar_texts(docs: DataFrame, text: str = "text", keep: str = "doc_id") ->
             .select(F.col("doc").alias(keep), "n_shingles", F.coalesce("component_id", "doc").alias("component_id")))
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest ``doc_id``, and all that are alone.
+
+    A document stays if any row with its id would, so rows without an id, and
+    different texts under one id, are never lost. Of repeated rows one stays.
+    """
+    groups = similar_texts(docs)
+    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min(F.col("component_id") < F.col("doc_id")).alias("copy"), F.count("*").alias("rows")).where("copy or rows > 1")
+    rows = docs.join(broadcast_if_small(ids, 2_000_000, materialize=True), "doc_id", "left").where("not coalesce(copy, false)")
+    repeated = rows.where("rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return rows.where("rows is null or rows = 1").select(*docs.columns).union(repeated)
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its number of shingles and the group of near copies that it is in."""
     return similar_texts(documents(spark, tables_dir))

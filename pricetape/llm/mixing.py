@@ -202,6 +202,21 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", kee
                        copies.alias("copies"))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: a row of ``docs`` (text, source, n_chars and other columns) for each time that it is taken.
+
+    Rows lie by output shard and, within it, at random. The row with which a
+    source reaches its target has only its first words.
+    """
+    taken = mix_sources(docs, keep=tuple(docs.columns)).select("*", F.explode("copies").alias("copy"))
+    # Each part is a word with the white space after it.
+    parts = F.split(F.ltrim("text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    start = F.rtrim(F.array_join(F.slice(parts, F.lit(1), F.col("copy.words").cast("int")), ""))
+    text = F.when(F.col("copy.words") < F.col("size"), start).otherwise(F.col("text"))
+    rows = taken.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return rows.repartition("copy.shard").sortWithinPartitions("copy.shard", "copy.place").select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of half again the corpus takes, with sources weighing 5, 2, 1."""
     return mix_sources(documents(spark, tables_dir))

@@ -157,6 +157,36 @@ def _shingles(text: pa.Array) -> np.ndarray:
     return next((shingles(words(t))[0] for t in texts(text)), np.zeros(0, np.uint64))
 
 
+def without_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, n_chars and other columns) without the passages that an earlier document has.
+
+    A document of which no word is left goes. Rows that share an id, or have
+    none, stay as they are.
+    """
+    shared = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    spans = (repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("_spans"))
+             .join(shared, "doc_id", "left_anti"))
+    rows = docs.join(broadcast_if_small(spans, 200_000, materialize=True), "doc_id", "left")
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = []
+            for text, spans in zip(batch.column(0), batch.column(1), strict=True):
+                t = next(texts(pa.array([text.as_py()], pa.string())))
+                found, keep = words(t), np.ones(len(t.data), bool)
+                begin = np.append(found.begin, len(t.data))
+                for span in spans.as_py():
+                    keep[begin[span["first_word"]]:begin[span["end_word"]]] = False
+                left.append(t.data[keep].tobytes().decode("utf-8").rstrip())
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(left, pa.string()), pa.array([len(x) for x in left], pa.int64())],
+                                             names=[*others, "text", "n_chars"])
+
+    own = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
+    changed = rows.where("_spans is not null").select("text", "_spans", *others).mapInArrow(cut, f"{own}, text string, n_chars long")
+    return rows.where("_spans is null").select(*docs.columns).union(changed.where("text <> ''").select(*docs.columns))
+
+
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
     return repeated_passages(documents(spark, tables_dir))

@@ -22,13 +22,15 @@ from pricetape.llm.words import Texts, mix, texts, words
 # Labelled rows to learn from, at most: those with the smallest hashes of their ids.
 TRAINING_ROWS = 20_000
 # Words and word beginnings that the models look at, for each category.
-FEATURES = 2_000
+FEATURES = 1_000
 # A word's first bytes are features too, so that endings do not hide a known stem.
 STEMS = (4, 6)
 FOLDS = 3
 # Least chi-squared of a feature with one degree of freedom: chance gives one in 10,000 so much.
 EVIDENCE = 15
 RIDGE = 0.3
+# Probability from which on a text counts as toxic.
+TOXIC = 0.5
 # Rows that a feature must occur in.
 SUPPORT = 3
 
@@ -172,6 +174,7 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "tex
     row = np.repeat(np.arange(len(small)), sizes)
     col = np.concatenate([np.zeros(0), *small["cols"]]).astype(np.int64)
     value = np.concatenate([np.zeros(0), *small["values"]])
+    small = small.drop(columns=["cols", "values"])
     fold = small["_order"].to_numpy(np.int64) % FOLDS
     unseen = np.zeros((len(small), 0))
     for i in range(len(categories)):
@@ -208,20 +211,26 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text", ke
     return rows.mapInArrow(score, ", ".join([*fields, *(f"`{c}` double" for c in chain.categories)]))
 
 
-def document_chain(spark: SparkSession, tables_dir: str) -> ToxicityChain:
-    """The chain low quality, then toxicity, learned from the labelled documents.
+def toxicity_chain(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
+    """The chain low quality, then toxicity, learned from the ``docs`` that have ``labels`` (doc_id, quality, toxic).
 
     The labels have no finer kinds of toxicity; a table with more label columns
     makes a longer chain.
     """
-    labels = table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic").alias("toxicity"))
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), F.col("toxic").alias("toxicity"))
     chosen = labels.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     # The limit bounds what is broadcast.
-    labelled = documents(spark, tables_dir).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return train_chain(labelled, ("low_quality", "toxicity"))
+    return train_chain(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), ("low_quality", "toxicity"))
+
+
+def without_toxic(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
+    """The rows of ``docs`` whose text is not toxic; those without a text stay."""
+    scored = score_toxicity(docs, chain, keep=docs.columns)
+    return scored.where(F.col(chain.categories[-1]) < TOXIC).select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the probabilities of the chain, and whether it is ``toxic`` (0.5 or more)."""
-    scored = score_toxicity(documents(spark, tables_dir), document_chain(spark, tables_dir))
-    return scored.select("doc_id", (F.col("toxicity") >= 0.5).alias("toxic"), "toxicity", "low_quality")
+    docs = documents(spark, tables_dir)
+    scored = score_toxicity(docs, toxicity_chain(docs, table(spark, tables_dir, "labels")))
+    return scored.select("doc_id", (F.col("toxicity") >= TOXIC).alias("toxic"), "toxicity", "low_quality")
