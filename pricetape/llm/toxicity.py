@@ -9,7 +9,7 @@ that models of the earlier category made for rows they had not seen.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -225,6 +225,8 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
 
 def without_toxic(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """The rows of ``docs`` whose text is not toxic; those without a text stay."""
+    # The probabilities get names that no column of the documents has.
+    chain = replace(chain, categories=[f"_chain{i}" for i in range(len(chain.categories))])
     scored = score_toxicity(docs, chain, keep=docs.columns)
     return scored.where(F.col(chain.categories[-1]) < TOXIC).select(*docs.columns)
 
