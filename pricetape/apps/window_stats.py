@@ -12,9 +12,10 @@ import argparse
 from pricetape.apps.common import env_default, parse_bool, source_args
 from pricetape.schemas import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
 from pricetape.session import builder
+from pricetape.sinks import UpsertTable
 from pricetape.sources.log import file_log_stream, kafka_stream
 from pricetape.streaming.common import checkpoint_location
-from pricetape.streaming.window_job import start_console, window_changelog
+from pricetape.streaming.window_job import STATS_KEYS, start_console, start_upsert, window_changelog
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -31,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--watermark", default=WATERMARK_DELAY)
     p.add_argument("--shuffle-partitions", type=int, default=None,
                    help="fixed for the life of a checkpoint; set it before the first run")
+    p.add_argument("--output-table", default=None,
+                   help="keep the current windows in a table in this folder instead of printing the changed ones")
     a = p.parse_args(argv)
     if not a.checkpoint_root:
         p.error("--checkpoint-root (or CHECKPOINT_LOCATION) is required")
@@ -43,7 +46,11 @@ def main(argv: list[str] | None = None) -> None:
     else:
         records = kafka_stream(spark, a.servers, a.topic, a.starting_offsets, a.fail_on_data_loss)
     changelog = window_changelog(records, a.topic, a.window, a.slide, a.watermark)
-    query = start_console(changelog, checkpoint_location(a.checkpoint_root, a.checkpoint_mode))
+    root = checkpoint_location(a.checkpoint_root, a.checkpoint_mode)
+    if a.output_table:
+        query = start_upsert(changelog, UpsertTable(a.output_table, STATS_KEYS), root, trigger=None)
+    else:
+        query = start_console(changelog, root)
     query.awaitTermination()
 
 

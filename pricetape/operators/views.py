@@ -13,7 +13,6 @@ uses to skip row groups.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -26,16 +25,19 @@ from pricetape.schemas import HISTORY_COLUMNS, ORDER_COLUMNS, PRICE_DECIMALS
 from pricetape.session import broadcast_if_small, checkpointed, shuffle_partitions
 
 
-def newest_event_time(ticks: DataFrame) -> _dt.datetime | None:
-    """The greatest event time of the valid ticks (one scalar), or None when there are none."""
-    return valid_ticks(ticks).agg(F.max("event_time")).first()[0]
+def newest_event_time(ticks: DataFrame) -> int | None:
+    """The greatest event time of the valid ticks in microseconds since 1970, or None when there are none.
+
+    A Python datetime would be in the host's local time, which repeats an hour in autumn.
+    """
+    return valid_ticks(ticks).agg(F.unix_micros(F.max("event_time"))).first()[0]
 
 
-def _since(anchor: _dt.datetime | None, span: str):
+def _since(anchor: int | None, span: str):
     """Predicate event_time >= anchor - span (inclusive); false when there is no anchor."""
     if anchor is None:
         return F.lit(False)
-    return F.col("event_time") >= (F.lit(anchor).cast("timestamp") - F.expr(f"INTERVAL {span}"))
+    return F.col("event_time") >= (F.timestamp_micros(F.lit(anchor)) - F.expr(f"INTERVAL {span}"))
 
 
 def filter_symbols(ticks: DataFrame, selection: DataFrame | Iterable[str] | None) -> DataFrame:
@@ -57,7 +59,7 @@ def filter_symbols(ticks: DataFrame, selection: DataFrame | Iterable[str] | None
 
 
 def trailing_window(ticks: DataFrame, span: str = "3 minutes",
-                    anchor: _dt.datetime | None = None) -> DataFrame:
+                    anchor: int | None = None) -> DataFrame:
     """Distinct valid ticks with event_time >= newest event time - span (inclusive)."""
     v = valid_ticks(ticks)
     if anchor is None:
@@ -65,7 +67,7 @@ def trailing_window(ticks: DataFrame, span: str = "3 minutes",
     return dedup_ticks(v.where(_since(anchor, span)))
 
 
-def kpis(ticks: DataFrame, span: str = "1 minute", anchor: _dt.datetime | None = None) -> DataFrame:
+def kpis(ticks: DataFrame, span: str = "1 minute", anchor: int | None = None) -> DataFrame:
     """One row: total_events, tracked_symbols, last_event_time, events_last_minute.
 
     Counts are over distinct valid ticks; the last-minute count is a count,
@@ -108,7 +110,7 @@ def stale_symbols(ticks: DataFrame, span: str = "3 minutes") -> DataFrame:
         return _last_per_symbol(ticks).select(
             "symbol", F.col("last.event_time").alias("last_event_time"),
             F.col("last.price").alias("last_price"), F.lit(0.0).alias("behind_seconds")).limit(0)
-    lit_anchor = F.lit(anchor).cast("timestamp")
+    lit_anchor = F.timestamp_micros(F.lit(anchor))
     last = _last_per_symbol(ticks)
     return (last.where(F.col("last.event_time") < lit_anchor - F.expr(f"INTERVAL {span}"))
             .select("symbol", F.col("last.event_time").alias("last_event_time"),
@@ -124,7 +126,7 @@ def live_tape(ticks: DataFrame, n: int = 40) -> DataFrame:
 
 
 def trailing_summary(ticks: DataFrame, span: str = "3 minutes", places: int = PRICE_DECIMALS,
-                     anchor: _dt.datetime | None = None) -> DataFrame:
+                     anchor: int | None = None) -> DataFrame:
     """Per symbol over the trailing span: exact mean, max, min (rounded) and points, sorted by symbol."""
     recent = trailing_window(ticks, span, anchor)
     stats = price_stats(recent, ["symbol"], exact=True, count_name="points")

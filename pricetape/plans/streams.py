@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from pricetape.schemas import DEFAULT_TOPIC, HISTORY_LIMIT, KPI_SCHEMA, TOPIC_RECORD_SCHEMA, WINDOW_STATS_SCHEMA
 from pricetape.session import run_folder, use_utc
-from pricetape.sinks import UpsertTable, write_once
-from pricetape.sources.log import file_log_stream, table_log_stream, write_file_log
+from pricetape.sinks import UpsertTable, committed_path, numbered, write_once
+from pricetape.sources.log import file_log_stream, raw_table_log_stream, table_log_stream, write_file_log
 from pricetape.streaming import window_job
 from pricetape.streaming.common import checkpoint_location, drain, foreach_batch_writer, state_partitions
 from pricetape.streaming.history_job import (
@@ -65,12 +65,15 @@ def closed_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(WINDOW_STATS_SCHEMA).parquet(f"{root}/table")
 
 
-def raw_record_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every log record, every topic, appended exactly once to a raw Parquet table."""
+def raw_record_landing(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every log record, every topic, appended exactly once to a raw Parquet table.
+
+    A later run with the same ``root`` resumes where the last one stopped.
+    """
     use_utc(spark)
-    root = run_folder(spark, "raw_landing")
+    root = root or run_folder(spark, "raw_landing")
     # Landing decodes nothing, so the records are not spread over the cores first.
-    records = file_log_stream(spark, tables_dir, glob="topic_records.parquet")
+    records = raw_table_log_stream(spark, tables_dir)
     q = (records.writeStream.format("parquet").outputMode("append")
          .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
@@ -78,6 +81,13 @@ def raw_record_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{root}/table")
 
 
+def _landed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The finished micro-batches stored under ``root``."""
+    paths = [committed_path(spark, f"{root}/batch={n}") for n in numbered(spark, root, "batch")]
+    paths = [p for p in paths if p]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def rate_limited_read(spark: SparkSession, tables_dir: str, max_records: int = 150) -> DataFrame:
     """Every log record with the id of the micro-batch that read it; no batch exceeds ``max_records``.
 
@@ -96,12 +106,15 @@ def rate_limited_read(spark: SparkSession, tables_dir: str, max_records: int = 1
 
     drain(foreach_batch_writer(stream, land, f"{root}/checkpoint").start())
     schema = T.StructType(TOPIC_RECORD_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{root}/batches/*")
+    return _landed(spark, f"{root}/batches", schema)
 
 
-def latest_price_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each symbol's newest clean tick, kept as streaming state and upserted by symbol."""
-    root = run_folder(spark, "latest_price")
+def latest_price_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each symbol's newest clean tick, kept as streaming state and upserted by symbol.
+
+    A later run with the same ``root`` resumes where the last one stopped.
+    """
+    root = root or run_folder(spark, "latest_price")
     table = UpsertTable(f"{root}/table", ["symbol"])
     changelog = latest_price_changelog(_stream(spark, tables_dir))
 
@@ -142,14 +155,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, limit: int = HISTORY
     return kp if not kp.isEmpty() else spark.createDataFrame([(0, 0, None, 0)], KPI_SCHEMA)
 
 
-
-
 def _replay_window_job(spark: SparkSession, tables_dir: str, records_per_batch: int):
     """Replay the log in micro-batches of at most ``records_per_batch`` records through the window job.
 
-    Returns (changelog table root, progress rows). Log partitions advance
-    unevenly across batches, as they do for a real consumer, so late ticks
-    meet windows that earlier batches have already closed.
+    Returns (changelog table root, progress rows). Batches follow the order in
+    which records were appended, so only ticks that reached the log late meet
+    windows that earlier batches have closed.
     """
     use_utc(spark)
     root = run_folder(spark, "window_replay")
@@ -181,7 +192,7 @@ def late_window_revisions(spark: SparkSession, tables_dir: str, records_per_batc
     """
     changes, _ = _replay_window_job(spark, tables_dir, records_per_batch)
     schema = T.StructType(WINDOW_STATS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(schema).parquet(f"{changes}/*")
+    rows = _landed(spark, changes, schema)
     per_window = Window.partitionBy("window_start", "symbol").orderBy("batch_id")
     return rows.withColumn("revision", F.row_number().over(per_window))
 

@@ -1,13 +1,15 @@
 """Table sinks: quarantine tables, versioned tables, date-partitioned output and upsert tables.
 
-Every write is idempotent for a given version or batch id: a replayed write
-finds its committed output (Spark's ``_SUCCESS`` marker) and leaves it as it
-is, so jobs can be rerun after a failure without duplicating rows.
+Every write is idempotent for a given version or batch id. Each attempt writes a
+folder of its own, and only one that Spark marked as finished (``_SUCCESS``) is
+read. A replayed write finds it and leaves it as it is; one that was interrupted
+leaves files that nobody reads.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +26,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker is present)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def number_files(spark: SparkSession, folder: str) -> None:
+    """Give the files of a folder written just now modification times in the order of their names.
+
+    Spark's file source reads files by modification time, while tasks finish
+    in any order.
+    """
+    fs, p = _fs(spark, folder)
+    files = sorted((st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith("part-")), key=lambda f: f.getName())
+    start = int(time.time() * 1000) - len(files)
+    for i, file in enumerate(files):
+        fs.setTimes(file, start + i, -1)
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -36,24 +51,31 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def committed_path(spark: SparkSession, path: str) -> str | None:
+    """The folder with the finished write for ``path``, or None while there is none."""
+    path = path.rstrip("/")
+    attempts = (f"{path}/{name}" for name in sorted(list_dirs(spark, path)) if name.startswith("attempt-"))
+    return next((a for a in attempts if exists(spark, f"{a}/_SUCCESS")), None)
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None, text: bool = False) -> str:
-    """Write ``df`` to ``path`` unless a committed write is already there. Nothing is deleted."""
-    spark = df.sparkSession
-    if not committed(spark, path):
-        w = df.write.mode("append")
+    """Write ``df`` for ``path`` unless a finished write is already there; return the folder to read."""
+    done = committed_path(df.sparkSession, path)
+    if done is None:
+        done = f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         if text:
-            w.text(path)
+            w.text(done)
         else:
-            w.parquet(path)
-    return path
+            w.parquet(done)
+    return done
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Store rejected rows with their reasons at ``path`` and return the stored table."""
-    write_once(rejected, path)
-    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(write_once(rejected, path))
 
 
 def version_path(root: str, version: int) -> str:
@@ -66,20 +88,23 @@ def write_version(df: DataFrame, root: str, version: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in list_dirs(spark, root):
-        if name.startswith("version="):
-            v = int(name.split("=", 1)[1])
-            if committed(spark, version_path(root, v)):
-                out.append(v)
-    return sorted(out)
+def numbered(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers of the folders ``<prefix>=<number>`` under ``root``, newest first, finished or not."""
+    names = (n.split("=", 1) for n in list_dirs(spark, root) if n.startswith(f"{prefix}="))
+    return sorted((int(n) for _, n in names), reverse=True)
 
 
-def latest_version_below(spark: SparkSession, root: str, bound: int) -> int | None:
-    """Newest committed version strictly below ``bound``, or None."""
-    older = [v for v in committed_versions(spark, root) if v < bound]
-    return older[-1] if older else None
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of the newest finished version (below ``below``), or None.
+
+    The search starts at the newest, so its cost does not grow with their number.
+    """
+    for version in numbered(spark, root, "version"):
+        if below is None or version < below:
+            done = committed_path(spark, version_path(root, version))
+            if done:
+                return version, done
+    return None
 
 
 class DateReplacingTable:
@@ -98,8 +123,7 @@ class DateReplacingTable:
 
     def committed_runs(self, spark: SparkSession) -> set[int]:
         runs = f"{self.root}/_runs"
-        return {int(n.split("=", 1)[1]) for n in list_dirs(spark, runs)
-                if n.startswith("run=") and committed(spark, f"{runs}/{n}")}
+        return {n for n in numbered(spark, runs, "run") if committed_path(spark, f"{runs}/run={n}")}
 
     def write(self, df: DataFrame, ts_col: str) -> int:
         spark = df.sparkSession
@@ -155,10 +179,13 @@ class UpsertTable:
     def base_path(self, batch_id: int) -> str:
         return f"{self.root}/base={int(batch_id)}"
 
-    def _ids(self, spark: SparkSession, prefix: str) -> list[int]:
-        ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, self.root) if n.startswith(prefix + "=")]
-        path = self.batch_path if prefix == "batch" else self.base_path
-        return sorted(i for i in ids if committed(spark, path(i)))
+    def stored(self, spark: SparkSession, upto: int | None = None) -> tuple[tuple[int, str] | None, list[str]]:
+        """The newest base (number and folder) and the folders of the finished batches after it."""
+        within = lambda n: upto is None or n <= upto
+        bases = ((n, committed_path(spark, self.base_path(n))) for n in numbered(spark, self.root, "base") if within(n))
+        base = next(((n, path) for n, path in bases if path), None)
+        after = [n for n in numbered(spark, self.root, "batch") if within(n) and (base is None or n > base[0])]
+        return base, [path for path in (committed_path(spark, self.batch_path(n)) for n in after) if path]
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         write_once(changes, self.batch_path(batch_id))
@@ -168,29 +195,16 @@ class UpsertTable:
 
     def read(self, spark: SparkSession, schema, upto: int | None = None) -> DataFrame:
         """The table as of batch ``upto`` (the newest batch when None)."""
-        bases = [b for b in self._ids(spark, "base") if upto is None or b <= upto]
-        start = bases[-1] if bases else -1
-        batches = [b for b in self._ids(spark, "batch") if b > start and (upto is None or b <= upto)]
+        base, batches = self.stored(spark, upto)
         cols = [f.name for f in schema.fields]
         parts = []
-        if bases:
-            parts.append(spark.read.schema(schema).parquet(self.base_path(start)).withColumn("_b", F.lit(start)))
+        if base:
+            parts.append(spark.read.schema(schema).parquet(base[1]).withColumn("_b", F.lit(base[0])))
         if batches:
-            parts.append(spark.read.schema(schema).option("basePath", self.root)
-                         .parquet(*[self.batch_path(b) for b in batches])
+            parts.append(spark.read.schema(schema).option("basePath", self.root).parquet(*batches)
                          .withColumnRenamed("batch", "_b").select(*cols, "_b"))
         if not parts:
             return spark.createDataFrame([], schema)
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("_b")).alias("_row"))
         return newest.select("_row.*")
-
-
-def last_per_key(changes: DataFrame, keys: list[str], order_col: str) -> DataFrame:
-    """Rows of a changelog reduced to the newest per key by ``order_col`` (map-side, via max_by)."""
-    cols = [c for c in changes.columns if c != order_col]
-    return changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_row")).select("_row.*")
-
-
-
-

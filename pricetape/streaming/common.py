@@ -50,19 +50,19 @@ def foreach_batch_writer(stream: DataFrame, fn, checkpoint: str, output_mode: st
 
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start a new stateful stream with ``n`` shuffle partitions (default: one per task slot).
+    """Start a new stateful stream with ``n`` shuffle partitions, or with the session's number.
 
     Every micro-batch of a stateful query touches each of its state
     partitions, and Spark fixes their number in the checkpoint when the query
-    first starts; a count sized for large batch shuffles makes every small
-    micro-batch slow. A resumed query keeps the number in its checkpoint.
-    The session setting is restored afterwards.
+    first starts. Only a local session that never chose a number gets one per
+    core in place of Spark's default. The setting is restored afterwards.
     """
     key = "spark.sql.shuffle.partitions"
     before = str(spark.conf.get(key))
-    want = n or spark.sparkContext.defaultParallelism
-    if not before.isdigit() or int(before) > want:
-        spark.conf.set(key, str(want))
+    sc = spark.sparkContext
+    unset = sc.master.startswith("local[") and before == "200" and sc.getConf().get(key) is None
+    if n or unset:
+        spark.conf.set(key, str(n or sc.defaultParallelism))
     try:
         yield
     finally:

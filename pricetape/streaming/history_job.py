@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,31 +25,22 @@ from pricetape.operators import views
 from pricetape.operators.decode import normalize_ticks
 from pricetape.operators.history import append_ticks, dedup_ticks, newest
 from pricetape.schemas import DEFAULT_TOPIC, HISTORY_COLUMNS, HISTORY_LIMIT, HISTORY_SCHEMA, ORDER_COLUMNS
-from pricetape.sinks import (
-    committed,
-    committed_versions,
-    latest_version_below,
-    list_dirs,
-    version_path,
-    write_once,
-    write_version,
-)
+from pricetape.sinks import committed_path, latest_version, numbered, version_path, write_once, write_version
 from pricetape.sources.log import topic_filter
 from pricetape.streaming.common import foreach_batch_writer
 
 LimitSource = Callable[[int], int | None]
 
 
-def read_version(spark: SparkSession, root: str, version: int | None) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(version_path(root, version))
+def read_history(spark: SparkSession, path: str | None) -> DataFrame:
+    """The stored history at ``path``, or an empty one."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path) if path else spark.createDataFrame([], HISTORY_SCHEMA)
 
 
-def latest_history(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete version of a rolling history (empty before the first)."""
-    versions = committed_versions(spark, root)
-    return read_version(spark, root, versions[-1] if versions else None)
+def latest_history(spark: SparkSession, root: str, below: int | None = None) -> DataFrame:
+    """The newest complete version (below ``below``) of a rolling history; empty before the first."""
+    found = latest_version(spark, root, below)
+    return read_history(spark, found[1] if found else None)
 
 
 class RollingHistory:
@@ -72,15 +64,19 @@ class RollingHistory:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        path = version_path(self.root, batch_id)
-        if not committed(spark, path):
-            clean = normalize_ticks(topic_filter(batch, self.topic))
-            if clean.isEmpty():
-                return
-            previous = read_version(spark, self.root, latest_version_below(spark, self.root, batch_id))
-            write_version(newest(append_ticks(previous, clean), self.limit_for(batch_id)), self.root, batch_id)
+        path = committed_path(spark, version_path(self.root, batch_id))
+        if path is None:
+            # The decoded batch is read for the emptiness test and for the new version.
+            clean = normalize_ticks(topic_filter(batch, self.topic)).persist()
+            try:
+                if clean.isEmpty():
+                    return
+                merged = append_ticks(latest_history(spark, self.root, batch_id), clean)
+                path = write_once(newest(merged, self.limit_for(batch_id)), version_path(self.root, batch_id))
+            finally:
+                clean.unpersist()
         if self.on_version is not None:
-            self.on_version(read_version(spark, self.root, batch_id), batch_id)
+            self.on_version(read_history(spark, path), batch_id)
 
     def start(self, records: DataFrame, checkpoint: str, trigger: str | None = "available_now") -> StreamingQuery:
         return foreach_batch_writer(records, self.apply, checkpoint, "append", trigger).start()
@@ -112,41 +108,40 @@ class UnlimitedHistory:
     def base_path(self, batch_id: int) -> str:
         return f"{self.root}/base={int(batch_id)}"
 
-    def _ids(self, spark: SparkSession, prefix: str) -> list[int]:
-        path = self.batch_path if prefix == "batch" else self.base_path
-        ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, self.root) if n.startswith(prefix + "=")]
-        return sorted(i for i in ids if committed(spark, path(i)))
-
     def _stored(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """Stored ticks of the batches below ``before`` (all when None), with their event date."""
-        bases = [b for b in self._ids(spark, "base") if before is None or b < before]
-        start = bases[-1] if bases else -1
-        batches = [b for b in self._ids(spark, "batch") if b > start and (before is None or b < before)]
+        within = lambda n: before is None or n < before
+        bases = ((n, committed_path(spark, self.base_path(n))) for n in numbered(spark, self.root, "base") if within(n))
+        start, base = next(((n, path) for n, path in bases if path), (-1, None))
+        batches = [committed_path(spark, self.batch_path(n)) for n in numbered(spark, self.root, "batch") if within(n) and n > start]
         schema = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
         cols = [f.name for f in schema.fields]
         parts = []
-        if bases:
-            parts.append(spark.read.schema(schema).option("basePath", self.base_path(start))
-                         .parquet(self.base_path(start)).select(*cols))
-        if batches:
-            parts.append(spark.read.schema(schema).option("basePath", self.root)
-                         .parquet(*[self.batch_path(b) for b in batches]).select(*cols))
+        for path in filter(None, [base, *batches]):
+            parts.append(spark.read.schema(schema).option("basePath", path).parquet(path).select(*cols))
         if not parts:
             return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return reduce(DataFrame.union, parts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if committed(spark, self.batch_path(batch_id)):
+        if committed_path(spark, self.batch_path(batch_id)):
             return
         clean = dedup_ticks(normalize_ticks(topic_filter(batch, self.topic))).withColumn(
             "event_date", F.to_date("event_time"))
         stored = self._stored(spark, before=batch_id)
         if stored is not None:
+            # Only the stored dates that the batch touches are read: there are few.
+            clean = clean.persist()
+            dates = [r[0] for r in clean.select("event_date").distinct().collect()]
+            stored = stored.where(F.col("event_date").isin(dates))
             keys = [*HISTORY_COLUMNS, "event_date"]
             cond = [clean[c].eqNullSafe(stored[c]) for c in keys]
-            clean = clean.join(stored.select(*keys), cond, "left_anti")
-        write_once(clean, self.batch_path(batch_id), partition_by=["event_date"])
+            fresh = clean.join(stored.select(*keys), cond, "left_anti")
+            write_once(fresh, self.batch_path(batch_id), partition_by=["event_date"])
+            clean.unpersist()
+        else:
+            write_once(clean, self.batch_path(batch_id), partition_by=["event_date"])
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             write_once(self._stored(spark, before=batch_id + 1), self.base_path(batch_id), partition_by=["event_date"])
 
@@ -217,10 +212,8 @@ class DashboardRefresh:
             cached.unpersist()
 
     def read(self, spark: SparkSession, name: str, schema) -> DataFrame:
-        versions = committed_versions(spark, self.view_root(name))
-        if not versions:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(version_path(self.view_root(name), versions[-1]))
+        found = latest_version(spark, self.view_root(name))
+        return spark.read.schema(schema).parquet(found[1]) if found else spark.createDataFrame([], schema)
 
 
 # ------------------------------------------------------------------ source changes
@@ -247,10 +240,9 @@ class SourceTracker:
         return f"{self.root}/generation={int(n)}"
 
     def current(self, spark: SparkSession) -> tuple[int, dict] | None:
-        gens = sorted(int(d.split("=", 1)[1]) for d in list_dirs(spark, self.root) if d.startswith("generation="))
-        for n in reversed(gens):
-            marker = f"{self.generation_path(n)}/source"
-            if committed(spark, marker):
+        for n in numbered(spark, self.root, "generation"):
+            marker = committed_path(spark, f"{self.generation_path(n)}/source")
+            if marker:
                 return n, json.loads(spark.read.text(marker).first().value)
         return None
 

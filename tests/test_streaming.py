@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricetape import sinks
 from pricetape.operators import decode, views
 from pricetape.operators import history as hist
 from pricetape.operators.windows import window_price_stats
 from pricetape.plans import streams
 from pricetape.schemas import TOPIC_RECORD_SCHEMA, WINDOW_STATS_SCHEMA
-from pricetape.sinks import UpsertTable
+from pricetape.sinks import UpsertTable, committed_path, write_quarantine, write_version
 from pricetape.streaming import window_job
 from pricetape.streaming.common import checkpoint_location, drain
 from pricetape.streaming.history_job import RollingHistory, SourceTracker
@@ -42,7 +45,7 @@ def emitted(spark, table_root, batches):
     out = []
     for b in batches:
         out += [(r["window_start"], r["symbol"], r["avg_price"], r["max_price"], r["min_price"])
-                for r in spark.read.schema(WINDOW_STATS_SCHEMA).parquet(f"{table_root}/batch={b}").collect()]
+                for r in spark.read.schema(WINDOW_STATS_SCHEMA).parquet(committed_path(spark, f"{table_root}/batch={b}")).collect()]
     return sorted(out)
 
 
@@ -242,3 +245,76 @@ def test_window_replay_reports(spark, sf_small, small_records):
     assert all(p["input_rows"] <= 400 for p in progress)
     marks = [p["watermark"] for p in progress]
     assert marks == sorted(marks)
+
+
+LOG_JOBS = ["window_stats_stream", "window_stats_upsert", "closed_window_stats", "raw_record_landing",
+            "latest_price_stream", "rolling_history_stream", "unlimited_history_stream", "dashboard_refresh"]
+
+
+@pytest.fixture(scope="module")
+def log_tables(spark, sf_small):
+    """The same small log as a single file and as a folder of part files."""
+    root = tempfile.mkdtemp(prefix="pricetape-log-")
+    rows = spark.read.parquet(f"{sf_small}/topic_records.parquet")
+    rows.coalesce(1).write.parquet(f"{root}/one")
+    os.makedirs(f"{root}/file")
+    part = next(n for n in os.listdir(f"{root}/one") if n.startswith("part-"))
+    shutil.copy(f"{root}/one/{part}", f"{root}/file/topic_records.parquet")
+    rows.repartition(3).write.parquet(f"{root}/folder/topic_records.parquet")
+    return f"{root}/file", f"{root}/folder"
+
+
+@pytest.mark.parametrize("job", LOG_JOBS)
+def test_a_log_in_part_files_gives_the_same_rows_as_one_file(spark, log_tables, job):
+    # Means are summed in another order, so they may differ in the last digits.
+    plain = lambda row: str([f"{v:.9g}" if isinstance(v, float) else v for v in row])
+    one, many = (sorted(map(plain, getattr(streams, job)(spark, tables).collect())) for tables in log_tables)
+    assert one and one == many
+
+
+def test_a_missing_log_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        streams.window_stats_stream(spark, scratch)
+
+
+def test_an_interrupted_write_adds_nothing_when_it_is_repeated(spark, scratch):
+    rows = spark.range(10)
+    for path, write in ((f"{scratch}/t/version=0", lambda: write_version(rows, f"{scratch}/t", 0)),
+                        (f"{scratch}/q", lambda: write_quarantine(rows, f"{scratch}/q"))):
+        assert write().count() == 10
+        os.remove(f"{committed_path(spark, path)}/_SUCCESS")
+        assert write().count() == 10 and write().count() == 10
+    table = UpsertTable(f"{scratch}/u", ["id"])
+    table.upsert(rows, 0)
+    os.remove(f"{committed_path(spark, f'{scratch}/u/batch=0')}/_SUCCESS")
+    table.upsert(rows, 0)
+    assert table.read(spark, rows.schema).count() == 10
+
+
+def test_finding_the_newest_version_does_not_look_at_the_older_ones(spark, scratch, monkeypatch):
+    for n in range(300):
+        os.makedirs(f"{scratch}/version={n}/attempt-a")
+        open(f"{scratch}/version={n}/attempt-a/_SUCCESS", "w").close()
+    looked = []
+    found = sinks.committed_path
+    monkeypatch.setattr(sinks, "committed_path", lambda spark, path: looked.append(path) or found(spark, path))
+    assert sinks.latest_version(spark, scratch)[0] == 299 and sinks.latest_version(spark, scratch, 200)[0] == 199
+    assert len(looked) == 2
+
+
+def test_landing_and_latest_prices_resume_where_they_stopped(spark, log_tables, scratch):
+    for job in (streams.raw_record_landing, streams.latest_price_stream):
+        root = f"{scratch}/{job.__name__}"
+        first = sorted(map(str, job(spark, log_tables[1], root).collect()))
+        assert first == sorted(map(str, job(spark, log_tables[1], root).collect()))
+
+
+def test_an_ordered_log_has_no_late_ticks(spark, scratch):
+    s = dt.timedelta(seconds=1)
+    # Two partitions, ticks appended as they happen, and one that comes an hour late.
+    rows = [("quotes.live", i % 2, i, T0 + 60 * i * s, msg("AAA", 1.0, T0 + 60 * i * s)) for i in range(60)]
+    late = ("quotes.live", 0, 100, T0 + 3601 * s, msg("AAA", 9.0, T0 + s))
+    for name, log, dropped in (("ordered", rows, 0), ("late", [*rows, late], 2)):
+        spark.createDataFrame(log, TOPIC_RECORD_SCHEMA).write.parquet(f"{scratch}/{name}/topic_records.parquet")
+        progress = streams.watermark_progress(spark, f"{scratch}/{name}", records_per_batch=20).collect()
+        assert sum(p["rows_dropped_by_watermark"] for p in progress) == dropped
