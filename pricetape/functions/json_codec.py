@@ -43,6 +43,17 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def whole_json(text: Column) -> Column:
+    """``text``, or null where Spark's reader would take what is not JSON for an object.
+
+    The reader stops at the end of the first object, whatever follows, and reads
+    a bare ``+Infinity`` as a number.
+    """
+    ends = F.right(F.rtrim(text, F.lit(" \t\r\n")), F.lit(1)).isin("}", "]")
+    plus = text.contains("+Inf") & text.rlike(r'"\s*:\s*\+Inf')
+    return F.when(ends & ~plus, text)
+
+
 def kind(v: Column) -> Column:
     """JSON type of a VARIANT field: 'STRING', 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'BOOLEAN', 'OBJECT<...>', 'VOID'."""
     return F.schema_of_variant(v)
@@ -79,7 +90,7 @@ def strict_fields(text: Column, on_bad_time: str = "null") -> Column:
     """
     if on_bad_time not in ("null", "error"):
         raise ValueError("on_bad_time must be 'null' or 'error'")
-    j = F.from_json(text, STRICT_SCHEMA)
+    j = F.from_json(whole_json(text), STRICT_SCHEMA)
     raw_price = j.getField("price")
     # The typed reader also turns the quoted words "NaN" and "Infinity" into numbers;
     # only those rare rows are parsed again to see whether the token was a string.
@@ -105,7 +116,7 @@ def strict_fields(text: Column, on_bad_time: str = "null") -> Column:
 
 def typed_fields(text: Column) -> Column:
     """The three fields as VARIANT plus ``_corrupt_record``, under standard JSON rules."""
-    return F.from_json(text, TYPED_SCHEMA, STANDARD_JSON)
+    return F.from_json(whole_json(text), TYPED_SCHEMA, STANDARD_JSON)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
@@ -158,7 +169,7 @@ def quote_fields(status: Column, body: Column) -> Column:
     JSON object with a string symbol and a price that is a number or text
     holding a decimal number, NaN or an infinity word.
     """
-    j = F.from_json(body, QUOTE_SCHEMA, STANDARD_JSON)
+    j = F.from_json(whole_json(body), QUOTE_SCHEMA, STANDARD_JSON)
     ok = is_json_object(body, j)
     s, p = j.getField("symbol"), j.getField("price")
     symbol = F.when(is_string(s), F.variant_get(s, "$", "string"))

@@ -51,8 +51,7 @@ def quote_ingest(spark: SparkSession, tables_dir: str, symbols: list[str] | None
     if symbols:
         responses = responses.where(F.col("requested_symbol").isin(list(symbols)))
     messages = q.quote_messages(responses)
-    path = folder or run_folder(spark, "published_ticks")
-    publish_to_folder(messages, path, topic)
+    path = publish_to_folder(messages, folder or run_folder(spark, "published_ticks"), topic)
     return spark.read.schema(messages.schema).parquet(path).select("symbol", "price", "event_time", "value")
 
 

@@ -25,6 +25,18 @@ def test_the_repeated_autumn_hour_does_not_move_the_last_minute(spark, monkeypat
         time.tzset()
 
 
+def test_text_after_an_object_and_a_bare_plus_infinity_are_no_json(spark):
+    from pricetape.functions.json_codec import clean_fields, strict_fields
+
+    # Messages made up for the test; only the first two are whole.
+    good = '{"symbol": "A", "price": 1.5, "event_time": "2026-03-02T10:00:01"}'
+    rows = [good, good + " \n", good + " xyz", good.replace("1.5", "+Infinity")]
+    texts = spark.createDataFrame([(t,) for t in rows], "t string")
+    for fields in (strict_fields, clean_fields):
+        got = [r[0] for r in texts.select(fields(texts["t"]).getField("symbol")).collect()]
+        assert got == ["A", "A", None, None], fields
+
+
 def test_a_time_with_a_line_end_is_no_time(spark):
     from pricetape.functions.parsing import iso_event_time
 
