@@ -21,6 +21,8 @@ from pricetape.llm.words import Texts, mix, texts, words
 
 # Labelled rows to learn from, at most: those with the smallest hashes of their ids.
 TRAINING_ROWS = 20_000
+# Tasks that work on these.
+TASKS = 16
 # Words and word beginnings that the models look at, for each category.
 FEATURES = 1_000
 # A word's first bytes are features too, so that endings do not hide a known stem.
@@ -126,21 +128,21 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "tex
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = []
             for t in texts(batch.column(0)):
                 hashes, row = text_features(t)
-                order = np.argsort(row, kind="stable")
-                bounds = np.searchsorted(row[order], np.arange(len(t) + 1))
-                own += [hashes[order[a:b]] for a, b in zip(bounds, bounds[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(own, pa.list_(pa.int64()))],
-                                             names=[*batch.schema.names[1:], "features"])
+                hashes = hashes[np.argsort(row, kind="stable")]
+                bounds = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(t)))))
+                own = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes))
+                yield pa.RecordBatch.from_arrays([*(c.slice(t.first_row, len(t)) for c in batch.columns[1:]), own],
+                                                 names=[*batch.schema.names[1:], "features"])
 
     labels = [F.col(c).cast("double").alias(f"label{i}") for i, c in enumerate(categories)]
     sample = (labelled.where(F.col(text).isNotNull())
               .select(F.col(text).alias("text"), F.xxhash64(key).alias("_order"), *labels)
               .orderBy("_order", "text").limit(training_rows))
     schema = "_order long, " + ", ".join(f"label{i} double" for i in range(len(categories))) + ", features array<bigint>"
-    rows = saved(sample.mapInArrow(describe, schema), "labelled_features")
+    # The limit leaves all rows in one partition.
+    rows = saved(sample.repartition(TASKS).mapInArrow(describe, schema), "labelled_features")
 
     n, totals = F.count("*"), []
     for i in range(len(categories)):
