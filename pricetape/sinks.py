@@ -54,7 +54,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def committed_path(spark: SparkSession, path: str) -> str | None:
     """The folder with the finished write for ``path``, or None while there is none."""
     path = path.rstrip("/")
-    attempts = (f"{path}/{name}" for name in sorted(list_dirs(spark, path)) if name.startswith("attempt-"))
+    attempts = (f"{path}/{name}" for name in sorted(list_dirs(spark, path)) if name.startswith("attempt="))
     return next((a for a in attempts if exists(spark, f"{a}/_SUCCESS")), None)
 
 
@@ -62,7 +62,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write ``df`` for ``path`` unless a finished write is already there; return the folder to read."""
     done = committed_path(df.sparkSession, path)
     if done is None:
-        done = f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+        done = f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)

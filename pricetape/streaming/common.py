@@ -50,7 +50,7 @@ def foreach_batch_writer(stream: DataFrame, fn, checkpoint: str, output_mode: st
 
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start a new stateful stream with ``n`` shuffle partitions, or with the session's number.
+    """Start a new stateful stream with at most ``n`` shuffle partitions, or with the session's number.
 
     Every micro-batch of a stateful query touches each of its state
     partitions, and Spark fixes their number in the checkpoint when the query
@@ -61,8 +61,9 @@ def state_partitions(spark: SparkSession, n: int | None = None):
     before = str(spark.conf.get(key))
     sc = spark.sparkContext
     unset = sc.master.startswith("local[") and before == "200" and sc.getConf().get(key) is None
-    if n or unset:
-        spark.conf.set(key, str(n or sc.defaultParallelism))
+    want = n or (sc.defaultParallelism if unset else None)
+    if want and (not before.isdigit() or int(before) > want):
+        spark.conf.set(key, str(want))
     try:
         yield
     finally:

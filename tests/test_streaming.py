@@ -293,8 +293,8 @@ def test_an_interrupted_write_adds_nothing_when_it_is_repeated(spark, scratch):
 
 def test_finding_the_newest_version_does_not_look_at_the_older_ones(spark, scratch, monkeypatch):
     for n in range(300):
-        os.makedirs(f"{scratch}/version={n}/attempt-a")
-        open(f"{scratch}/version={n}/attempt-a/_SUCCESS", "w").close()
+        os.makedirs(f"{scratch}/version={n}/attempt=a")
+        open(f"{scratch}/version={n}/attempt=a/_SUCCESS", "w").close()
     looked = []
     found = sinks.committed_path
     monkeypatch.setattr(sinks, "committed_path", lambda spark, path: looked.append(path) or found(spark, path))
