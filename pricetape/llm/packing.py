@@ -113,6 +113,17 @@ def byte_pair_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+_coders: dict[str, tiktoken.Encoding] = {}
+
+
+def _coder(name: str, ranks: Mapping[bytes, int]) -> tiktoken.Encoding:
+    """The encoder for the vocabulary called ``name``, built once in each Python worker."""
+    if name not in _coders:
+        _coders.clear()
+        _coders[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens={})
+    return _coders[name]
+
+
 def token_pieces(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", keep: tuple[str, ...] = ("doc_id",),
                  capacity: int = CAPACITY) -> DataFrame:
     """Tokenises every row and cuts what is longer than ``capacity``, so that only a first piece can be shorter.
@@ -123,8 +134,10 @@ def token_pieces(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text"
     """
     ranks = dict(ranks)
 
+    name = str(zlib.crc32(repr(sorted(ranks.items())).encode()))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        coder = _coder(name, ranks)
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, value in enumerate(batch.column(0)):

@@ -16,7 +16,7 @@ import pyarrow as pa
 SHINGLE = 5
 
 # Bytes of text that one vectorised step works on; a longer text is a step of its own.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 512 << 10
 
 _U = np.uint64
 
