@@ -29,6 +29,8 @@ CAPACITY = 2048
 # Written after each document.
 END = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Tokens of byte_bpe_50k that are never split, wherever a text has them.
+WHOLE = {"<|endoftext|>": 50256}
 # How byte_bpe_50k splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces of one length that one task ranks.
@@ -120,7 +122,7 @@ def _coder(name: str, ranks: Mapping[bytes, int]) -> tiktoken.Encoding:
     """The encoder for the vocabulary called ``name``, built once in each Python worker."""
     if name not in _coders:
         _coders.clear()
-        _coders[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens={})
+        _coders[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens=WHOLE)
     return _coders[name]
 
 
@@ -141,7 +143,7 @@ def token_pieces(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text"
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, value in enumerate(batch.column(0)):
-                ids = np.append(coder.encode_to_numpy(value.as_py() or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(coder.encode_to_numpy(value.as_py() or "", allowed_special="all"), END).astype("<u4")
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for k, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
                     row.append(i)

@@ -280,7 +280,9 @@ def test_pieces_fill_sequences_without_gaps(capacity):
 def test_sequences_hold_exactly_the_tokens(make_docs, invent):
     from tokenizers import Tokenizer
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [*ODD, *(invent(n) for n in (10, 900, 3000, 3000))]
+    # The texts with an end mark inside are made up for the test.
+    marked = ["one<|endoftext|>two", " <|endoftext|> <|endoftext|><|endoftext", "<|endoftext|>"]
+    texts = [*ODD, *marked, *(invent(n) for n in (10, 900, 3000, 3000))]
     rows = pack_documents(make_docs(texts)).collect()
     own = defaultdict(list)
     for r in rows:
