@@ -209,6 +209,21 @@ def test_shared_passages_are_found_and_cut(make_docs, invent):
     assert left[1] == own[1] and left[2] == own[2] and left[0].endswith(passage) and 4 not in left and len(left) == 5 + len(ODD)
 
 
+def test_passages_are_found_behind_earlier_edited_versions(make_docs, invent):
+    rng = random.Random(4)
+    rows, want = [], set()
+    for _ in range(5):
+        passage = invent(60)
+        for _ in range(20):
+            own = passage.split()
+            for at in range(rng.randrange(15), 60, 15):
+                own[at] = invent(1) + "x"
+            rows.append(f"{invent(60)} {' '.join(own)} {invent(60)}")
+        rows += [f"{invent(60)} {passage}", f"{passage} {invent(60)}"]
+        want.add((len(rows) - 1, 0, 60, len(rows) - 2))
+    assert {tuple(r) for r in repeated_passages(make_docs(rows)).collect()} == want
+
+
 # --- mixing
 
 def test_targets_stop_at_twice_the_source_and_the_rest_is_reshared(spark):
