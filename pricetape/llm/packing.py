@@ -9,8 +9,6 @@ on these counts, at most one for each length, and covers all pieces alike.
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
@@ -18,21 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricetape.llm.tables import documents, saved
+from pricetape.llm.tokens import Coder, vocabulary
 
 CAPACITY = 2048
-# Written after each document.
-END = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
-# Tokens of byte_bpe_50k that are never split, wherever a text has them.
-WHOLE = {"<|endoftext|>": 50256}
-# How byte_bpe_50k splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces of one length that one task ranks.
 RANKED_TOGETHER = 1_000_000
 
@@ -109,23 +100,6 @@ def pack_lengths(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[Pl
     return placed
 
 
-def byte_pair_ranks(path: str) -> dict[bytes, int]:
-    """The tokens of a rank file by their ids."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
-_coders: dict[str, tiktoken.Encoding] = {}
-
-
-def _coder(name: str, ranks: Mapping[bytes, int]) -> tiktoken.Encoding:
-    """The encoder for the vocabulary called ``name``, built once in each Python worker."""
-    if name not in _coders:
-        _coders.clear()
-        _coders[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens=WHOLE)
-    return _coders[name]
-
-
 def token_pieces(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", keep: tuple[str, ...] = ("doc_id",),
                  capacity: int = CAPACITY) -> DataFrame:
     """Tokenises every row and cuts what is longer than ``capacity``, so that only a first piece can be shorter.
@@ -134,16 +108,13 @@ def token_pieces(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text"
     the piece's ids as little-endian 32-bit integers). Each row's ids end with
     id 0; a null or empty text has only that.
     """
-    ranks = dict(ranks)
-
-    name = str(zlib.crc32(repr(sorted(ranks.items())).encode()))
+    coder = Coder(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(name, ranks)
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, value in enumerate(batch.column(0)):
-                ids = np.append(coder.encode_to_numpy(value.as_py() or "", allowed_special="all"), END).astype("<u4")
+                ids = coder.ids(value.as_py())
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for k, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
                     row.append(i)
@@ -203,8 +174,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     vocabulary. Returns doc_id, piece, start, length, ids_crc32, sequence_id
     and offset for each piece.
     """
-    ranks = byte_pair_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return pack(saved(token_pieces(docs, ranks), "token_pieces"))
+    return pack(saved(token_pieces(docs, vocabulary(tokenizer_dir)), "token_pieces"))
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
