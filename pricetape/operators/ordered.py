@@ -45,3 +45,26 @@ def running_before(df: DataFrame, groups: Sequence[str], order: Sequence[str | C
     else:
         combined = F.coalesce(F.col("_prev"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     return out.withColumn(name, combined).drop("_pid", "_prev", "_carry")
+
+
+def numbered(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str, distinct: bool = False,
+             partitions: int | None = None) -> DataFrame:
+    """Add ``name``: how many rows of the group come earlier in ``order``.
+
+    ``distinct`` first removes copies of whole rows. One range shuffle serves that,
+    the sorting and the numbering; besides it only the row counts of each
+    partition's groups move. The columns of ``groups`` must not be null.
+    """
+    spark = df.sparkSession
+    rows = df.repartitionByRange(partitions or shuffle_partitions(spark), *groups, *order)
+    if distinct:
+        # Copies share their range, so this needs no shuffle of its own.
+        rows = rows.distinct()
+    # The place holds the partition above bit 33. It must stay as it is for both uses below, even if tasks rerun.
+    rows = checkpointed(rows.sortWithinPartitions(*groups, *order).withColumn("_place", F.monotonically_increasing_id())
+                        .withColumn("_pid", F.shiftright("_place", 33)))
+    runs = rows.groupBy("_pid", *groups).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("_pid", *groups, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (rows.join(broadcast_if_small(runs, materialize=True), ["_pid", *groups])
+            .withColumn(name, F.col("_place") + F.col("_shift")).drop("_place", "_pid", "_shift"))

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from pricetape.functions.formatting import round_price, seconds_between, seconds_text
 from pricetape.operators.history import dedup_ticks, history, newest, order_desc, valid_ticks
+from pricetape.operators.ordered import numbered
 from pricetape.operators.stats import price_stats
 from pricetape.schemas import HISTORY_COLUMNS, ORDER_COLUMNS, PRICE_DECIMALS
-from pricetape.session import broadcast_if_small, checkpointed, shuffle_partitions
+from pricetape.session import broadcast_if_small
 
 
 def newest_event_time(ticks: DataFrame) -> int | None:
@@ -152,33 +153,16 @@ def price_trend(ticks: DataFrame, partitions: int | None = None, bounded: bool =
 
     ``point`` is the 1-based position of the tick among its symbol's ticks by
     (event_time, partition, offset). A window partitioned by symbol would put
-    all of a busy symbol's ticks in one task; instead the history is range
+    all of a busy symbol's ticks in one task; instead the ticks are range
     partitioned on (symbol, order), so a busy symbol spans several balanced
-    partitions. Each row's position in its partition is numbered locally,
-    and a small table of per-(partition, symbol) counts supplies how many of
-    the symbol's ticks sit in earlier partitions.
+    partitions, and that one shuffle also brings copies together.
 
     ``bounded=True`` is for inputs known to be small, such as a history
     capped at a few thousand rows: a window per symbol then costs one job
     instead of the checkpoint and join.
     """
-    h = history(ticks)
     if bounded:
         per_symbol = Window.partitionBy("symbol").orderBy(*ORDER_COLUMNS)
-        return h.select("symbol", "event_time", "price", F.row_number().over(per_symbol).cast("long").alias("point"))
-    spark = h.sparkSession
-    n = partitions or shuffle_partitions(spark)
-    ordered = (h.repartitionByRange(n, "symbol", *ORDER_COLUMNS)
-               .sortWithinPartitions("symbol", *ORDER_COLUMNS)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
-    # The numbering must be identical for both uses below, even if tasks rerun.
-    ordered = checkpointed(ordered)
-    blocks = ordered.groupBy("_pid", "symbol").agg(F.min("_pos").alias("_first"),
-                                                    F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("symbol").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    blocks = broadcast_if_small(blocks.select("_pid", "symbol", "_first", "_before"), materialize=True)
-    return ordered.join(blocks, ["_pid", "symbol"]).select(
-        "symbol", "event_time", "price",
-        (F.col("_pos") - F.col("_first") + 1 + F.col("_before")).cast("long").alias("point"))
+        return history(ticks).select("symbol", "event_time", "price", F.row_number().over(per_symbol).cast("long").alias("point"))
+    rows = numbered(valid_ticks(ticks).select(*HISTORY_COLUMNS), ["symbol"], ORDER_COLUMNS, "_earlier", distinct=True, partitions=partitions)
+    return rows.select("symbol", "event_time", "price", (F.col("_earlier") + 1).alias("point"))
