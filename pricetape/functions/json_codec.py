@@ -43,15 +43,25 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+# An object without others inside, and all strings of a text.
+_FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"
+_STRINGS = r'"(?:[^"\\]++|\\.)*+"'
+
+
 def whole_json(text: Column) -> Column:
     """``text``, or null where Spark's reader would take what is not JSON for an object.
 
-    The reader stops at the end of the first object, whatever follows, and reads
-    a bare ``+Infinity`` as a number.
+    The reader stops at the end of the first value, whatever follows, and reads
+    bare ``INF`` and ``+Infinity`` as numbers. So the text must be one value: as an
+    array's content it gives one element, and two with another one behind it. (If it
+    closed the array itself, what comes behind would not count.)
     """
-    ends = F.right(F.rtrim(text, F.lit(" \t\r\n")), F.lit(1)).isin("}", "]")
-    plus = text.contains("+Inf") & text.rlike(r'"\s*:\s*\+Inf')
-    return F.when(ends & ~plus, text)
+    def elements(rest: str) -> Column:
+        return F.size(F.from_json(F.concat(F.lit("["), text, F.lit(rest)), "array<string>"))
+
+    one = F.when(text.rlike(_FLAT_OBJECT), True).otherwise((elements("]") == 1) & (elements(",0]") == 2))
+    odd_number = (text.contains("INF") | text.contains("+Inf")) & F.regexp_replace(text, _STRINGS, "").rlike(r"INF|\+Inf")
+    return F.when(one & ~odd_number, text)
 
 
 def kind(v: Column) -> Column:

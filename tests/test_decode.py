@@ -55,6 +55,19 @@ PAYLOADS = [
     '{"symbol":" aaa ","price":0,"event_time":"2024-01-01T00:00:01"}',
     '{"symbol":"\\uff21AA","price":9.989e-05,"event_time":"2024-01-01T00:00:01"}',
     '{"symbol":"AAA","price":1.0,"price":2.0,"event_time":"2024-01-01T00:00:01"}',
+    # More than one value, or less, and numbers that only lax readers know.
+    BASE + " xyz}",
+    BASE + '{"a":1}',
+    BASE + " ]",
+    BASE + " ] }",
+    BASE + ", 5 ] }",
+    BASE + "," + BASE,
+    BASE + "}",
+    BASE + " \r\n\t",
+    '{"symbol":"AAA","price":-INF,"event_time":"2024-01-01T00:00:01"}',
+    '{"symbol":"AAA","price":+INF,"event_time":"2024-01-01T00:00:01"}',
+    '{"symbol":"AAA","price":+Infinity,"event_time":"2024-01-01T00:00:01"}',
+    '{"symbol":"+INF {\\"INF","price":1.0,"event_time":"2024-01-01T00:00:01","meta":{"a":[NaN,{"b":"}{"}]}}',
 ]
 
 
