@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pricetape.llm.memory import gives_back
 from pricetape.llm.tables import documents, saved
 from pricetape.llm.words import BLANK, LOWER, Texts, texts, words
 
@@ -31,6 +32,8 @@ from pricetape.llm.words import BLANK, LOWER, Texts, texts, words
 DEPTH, BLOCK_BYTES = 5, 24 << 20
 # Byte strings whose subtrees one task mixes at a time, about.
 GROUP_STRINGS = 250_000
+# New keys after which a block's keys are merged.
+MERGED_KEYS = 1_000_000
 SPACE, END = 0x20, 0x0A
 # The end of a text as a token; words have other keys below 0, byte strings keys from 0 on.
 END_TOKEN = -1
@@ -131,6 +134,8 @@ def _tree_parts(strings: DataFrame) -> DataFrame:
     only chance.
     """
     groups = max(16, strings.count() // GROUP_STRINGS)
+
+    @gives_back
     def mix_part(part: pa.Table) -> pa.Table:
         part = part.sort_by("key")
         key = part.column("key").to_numpy()
@@ -171,6 +176,7 @@ def string_scores(strings: DataFrame) -> DataFrame:
     parts = saved(_tree_parts(strings), "context_tree")
     short = _short_contexts(strings, parts)
 
+    @gives_back
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, share, root, root_share = short
         for batch in batches:
@@ -202,16 +208,27 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: str
     blocks = max(1, math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
+    @gives_back
     def gather(block: pa.Table) -> pa.Table:
         learned = block.column("trained").to_numpy(zero_copy_only=False)
-        keys, counts = [], []
+        keys, counts, waiting = [np.zeros(0, np.int64)], [np.zeros(0)], 0
+
+        def merge() -> None:
+            at, distinct = pd.factorize(np.concatenate(keys))
+            keys[:], counts[:] = [distinct], [np.bincount(at, np.concatenate(counts), minlength=len(distinct))]
+
         for t in texts(block.column("text")):
             for found, row in (byte_strings(t), tokens(t)):
                 at, distinct = pd.factorize(found)
                 keys.append(distinct)
                 counts.append(np.bincount(at, learned[t.first_row + row], minlength=len(distinct)))
-        at, distinct = pd.factorize(np.concatenate(keys))
-        n = np.bincount(at, np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
+                waiting += len(distinct)
+            # Steps share many keys, so merging now and then keeps few of them.
+            if waiting > MERGED_KEYS:
+                merge()
+                waiting = 0
+        merge()
+        distinct, n = keys[0], counts[0].astype(np.int64)
         return pa.table({"block": pa.array(np.full(len(distinct), block.column("block")[0].as_py(), np.int32)), "key": distinct, "n": n})
 
     found = saved(rows.groupBy("block").applyInArrow(gather, "block int, key long, n long"), "block_keys")
@@ -226,6 +243,7 @@ def score_texts(docs: DataFrame, trained: Column, text: str = "text", keep: str
     scores = string_scores(saved(strings.groupBy("key").agg(F.sum("n").alias("n")), "byte_strings"))
     answers = known.select("block", "key", "value").union(strings.join(scores, "key").select("block", "key", "value"))
 
+    @gives_back
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
         answer = answer.sort_by("key")
         keys, values = answer.column("key").to_numpy(), answer.column("value").to_numpy()

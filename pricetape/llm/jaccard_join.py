@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricetape.llm.components import components
+from pricetape.llm.memory import gives_back
 from pricetape.llm.tables import documents, saved
 from pricetape.llm.words import mix, seeds, shingles, texts, words
 from pricetape.session import broadcast_if_small
@@ -101,6 +102,7 @@ def _sketch(own: np.ndarray) -> np.ndarray:
 
 def shingle_sets(docs: DataFrame, text: str, keep: str) -> DataFrame:
     """``doc``, n_shingles, the name of the ``shingle_set`` (null if empty) and its sketch for each row."""
+    @gives_back
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = np.zeros(batch.num_rows, np.int64)
@@ -124,6 +126,7 @@ def shared_signatures(docs: DataFrame, text: str) -> DataFrame:
     sorted by signature, and at random within one, so a task holds one batch of
     them, however many sets share one, and leaders differ by signature.
     """
+    @gives_back
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -136,6 +139,7 @@ def shared_signatures(docs: DataFrame, text: str) -> DataFrame:
             owner = np.repeat(np.array(names, np.int64), [len(f) for f in found[1:]])
             yield pa.record_batch({"signature": np.concatenate(found).view(np.int64), "shingle_set": owner})
 
+    @gives_back
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last row so far, the leader of its signature, and whether the row has been given out.
         last, leader, told = None, None, True
@@ -186,6 +190,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, keep: str) -> DataFr
     pairs = saved(pairs, "candidates")
     needed = broadcast_if_small(pairs.select(F.explode(F.array("a_doc", "b_doc")).alias(keep)).distinct(), 2_000_000)
 
+    @gives_back
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(name, own.view(np.int64)) for _, own, name in _sets(batch.column(0))]

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetape.llm.memory import gives_back
 from pricetape.llm.tables import documents
 from pricetape.llm.words import Texts, mix, seeds, texts
 
@@ -95,6 +96,7 @@ def language_prototypes(labelled: DataFrame, text: str = "text", lang: str = "la
     Rows without a language, or without a letter, add nothing. Only one vector
     for each language reaches the driver.
     """
+    @gives_back
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -134,6 +136,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
     matrix = np.stack([prototypes[n] / max(np.linalg.norm(prototypes[n]), 1e-12) for n in names], axis=1
                       ).astype(np.float32) if names else np.zeros((DIMENSIONS, 0), np.float32)
 
+    @gives_back
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = np.array([*names, UNKNOWN], object)
         for batch in batches:

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetape.llm.memory import gives_back
 from pricetape.llm.tables import documents, saved
 from pricetape.llm.tokens import Coder, vocabulary
 from pricetape.operators.ordered import running_before
@@ -101,6 +102,7 @@ def last_sequences(tokens: int, window: int = WINDOW) -> list[int]:
 def _tokenised(docs: DataFrame, coder: Coder) -> DataFrame:
     """Ids of every document, and how many tokens of its source come before it in the same task."""
 
+    @gives_back
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, waiting = TaskContext.get().partitionId(), {}
         for batch in batches:
@@ -172,6 +174,7 @@ def pack_mixed(docs: DataFrame, weights: Mapping[str | None, float] | None = Non
     begins = running_before(parts.withColumn("queue", queue), ["queue"], ["part", "queue_name"], "tokens", "sum", "queued")
     rows = tokens.join(broadcast_if_small(begins.drop("tokens"), materialize=True), ["part", "queue_name"])
 
+    @gives_back
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, start, length, crc, sequence, offset = [], [], [], [], [], []

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pricetape.llm.memory import gives_back
 from pricetape.llm.tables import documents, saved
 from pricetape.llm.tokens import Coder, vocabulary
 
@@ -110,6 +111,7 @@ def token_pieces(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text"
     """
     coder = Coder(ranks)
 
+    @gives_back
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
@@ -153,6 +155,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     table = np.array([(p.length, p.first, p.sequence, p.each, p.offset) for p in placed], np.int64).reshape(-1, 5)
     shift = max(counts.values(), default=0) + 1
 
+    @gives_back
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = table[:, 0] * shift + table[:, 1]
         for batch in batches:

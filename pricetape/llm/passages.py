@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pricetape.llm.memory import gives_back
 from pricetape.llm.tables import documents, saved
 from pricetape.llm.words import SHINGLE, mix, seeds, shingles, texts, words
 from pricetape.session import broadcast_if_small
@@ -62,6 +63,7 @@ def compact_windows(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple
 
 
 def _windows(docs: DataFrame, text: str, keep: str, passage: int) -> DataFrame:
+    @gives_back
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -108,6 +110,7 @@ def stretch_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _exact_pairs(shared: DataFrame, docs: DataFrame, text: str, keep: str, length: int) -> DataFrame:
     """Each document beside the earliest one that has a stretch of ``length`` shingles exactly as it has."""
+    @gives_back
     def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last document may go on in the next batch.
         doc = span = np.zeros(0, np.int64)
@@ -120,6 +123,7 @@ def _exact_pairs(shared: DataFrame, docs: DataFrame, text: str, keep: str, lengt
         if len(doc):
             yield pa.record_batch(dict(zip(("doc", "span"), repeated_starts(doc, span, length), strict=True)))
 
+    @gives_back
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -168,6 +172,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, text: str, keep: str, passage:
     """``keep``, first_word, end_word and kept_in of each passage that the documents of ``pairs`` share with their leaders."""
     rows = _texts(docs, pairs.select(F.explode(F.array("doc", "leader")).alias("id")).distinct(), text, keep)
 
+    @gives_back
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cached: tuple[int | None, np.ndarray] = None, np.zeros(0, np.uint64)
         for batch in batches:
@@ -222,6 +227,7 @@ def without_passages(docs: DataFrame) -> DataFrame:
     rows = docs.join(broadcast_if_small(spans, 200_000, materialize=True), "doc_id", "left")
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
 
+    @gives_back
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left = []

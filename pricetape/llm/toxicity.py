@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetape.llm.memory import gives_back
 from pricetape.llm.tables import documents, saved, table
 from pricetape.llm.words import Texts, mix, texts, words
 
@@ -126,6 +127,7 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "tex
     rows reach the driver. A null label leaves its row out of that category's
     training; without a label of both kinds, a category's model is constant.
     """
+    @gives_back
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for t in texts(batch.column(0)):
@@ -161,6 +163,7 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "tex
             chosen.update(r["feature"] for r in best.select("feature").collect())
     chain = ToxicityChain(tuple(categories), np.array(sorted(chosen), np.int64))
 
+    @gives_back
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column("features")
@@ -200,6 +203,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text", ke
     A text without known features, as an empty or null one, gets what the
     categories' biases say.
     """
+    @gives_back
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros((0, len(chain.models)))]
