@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
         responses = responses.where(F.col("requested_symbol").isin(symbols))
     messages = quote_messages(responses)
     if a.out_folder:
-        publish_to_folder(messages, a.out_folder, a.topic, a.retries)
+        publish_to_folder(messages, a.out_folder, a.topic, retries=a.retries)
     else:
         publish_to_kafka(messages, a.servers, a.topic, a.retries)
 

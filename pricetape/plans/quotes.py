@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetape.operators import quotes as q
+from pricetape.operators.decode import decode_strict
 from pricetape.operators.windows import window_price_stats
 from pricetape.session import run_folder, spread, use_utc
 from pricetape.sinks import write_quarantine
 from pricetape.sources import tables
+from pricetape.sources.log import log_records
 from pricetape.sources.topic_sink import publish_to_folder
 
 
@@ -50,9 +52,8 @@ def quote_ingest(spark: SparkSession, tables_dir: str, symbols: list[str] | None
     responses = _responses(spark, tables_dir)
     if symbols:
         responses = responses.where(F.col("requested_symbol").isin(list(symbols)))
-    messages = q.quote_messages(responses)
-    path = publish_to_folder(messages, folder or run_folder(spark, "published_ticks"), topic)
-    return spark.read.schema(messages.schema).parquet(path).select("symbol", "price", "event_time", "value")
+    path = publish_to_folder(q.quote_messages(responses), folder or run_folder(spark, "published_ticks"), topic)
+    return decode_strict(log_records(spark, path), keep=("value",))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricetape.operators.decode import classify_records
+from pricetape.operators.quotes import quote_messages
 from pricetape.schemas import DEFAULT_TOPIC, HISTORY_LIMIT, KPI_SCHEMA, TOPIC_RECORD_SCHEMA, WINDOW_STATS_SCHEMA
-from pricetape.session import run_folder, use_utc
+from pricetape.session import run_folder, spread, use_utc
 from pricetape.sinks import UpsertTable, committed_path, numbered, write_once
-from pricetape.sources.log import file_log_stream, raw_table_log_stream, table_log_stream, write_file_log
+from pricetape.sources import tables
+from pricetape.sources.log import file_log_stream, log_records, raw_table_log_stream, table_log_stream, write_file_log
+from pricetape.sources.topic_sink import publish_to_folder
 from pricetape.streaming import window_job
 from pricetape.streaming.common import checkpoint_location, drain, foreach_batch_writer, state_partitions
 from pricetape.streaming.history_job import (
@@ -155,6 +159,28 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, limit: int = HISTORY
     return kp if not kp.isEmpty() else spark.createDataFrame([(0, 0, None, 0)], KPI_SCHEMA)
 
 
+def feed_replay(spark: SparkSession, tables_dir: str, root: str | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The whole feed over captured quotes: publish their ticks to a new log, then run both of its consumers.
+
+    The window job and the dashboard read the log as streams from its start and store
+    their tables beside it. Returns, for each symbol in the log, its messages, those that
+    the dashboard keeps, its stored windows with their extremes, and its newest event time.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "feed")
+    responses = spread(tables.quote_responses(spark, tables_dir))
+    log = publish_to_folder(quote_messages(responses), f"{root}/log", topic)
+    windows = run_window_stats(spark, file_log_stream(spark, log), f"{root}/window_stats", topic=topic)
+    history = RollingHistory(f"{root}/dashboard/history", topic=topic, on_version=DashboardRefresh(f"{root}/dashboard/views"))
+    drain(history.start(file_log_stream(spark, log), f"{root}/dashboard/checkpoint"))
+
+    messages = classify_records(log_records(spark, log)).groupBy("_c.symbol").agg(
+        F.count("*").alias("messages"), F.count_if(F.col("_c.reason").isNull()).alias("clean_ticks"), F.max("_c.event_time").alias("last_event_time"))
+    stored = windows.groupBy("symbol").agg(F.count("*").alias("windows"), F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price"))
+    return messages.join(stored, "symbol", "left").select(
+        "symbol", "messages", "clean_ticks", F.coalesce("windows", F.lit(0)).alias("windows"), "max_price", "min_price", "last_event_time")
+
+
 def _replay_window_job(spark: SparkSession, tables_dir: str, records_per_batch: int):
     """Replay the log in micro-batches of at most ``records_per_batch`` records through the window job.
 

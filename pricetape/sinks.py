@@ -44,6 +44,15 @@ def number_files(spark: SparkSession, folder: str) -> None:
         fs.setTimes(file, start + i, -1)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that was written just now to its place, where nothing may be yet."""
+    fs, p = _fs(spark, source)
+    _, to = _fs(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(p, to):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -1,17 +1,30 @@
-"""Publish tick messages to the log: a Kafka topic, or a folder of Parquet files offline."""
+"""Publish tick messages to the log: a Kafka topic, or a folder of Parquet files offline.
+
+A folder log holds one topic, as its consumers would see it: each message has a
+partition, the next offset there and the time at which it was appended.
+"""
 
 from __future__ import annotations
 
 import logging
 import time
+import uuid
+from collections.abc import Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetape.sinks import write_once
+from pricetape.operators.ordered import numbered
+from pricetape.schemas import TOPIC_RECORD_SCHEMA
+from pricetape.sinks import exists, move, number_files
+from pricetape.sinks import numbered as numbered_folders
 
 log = logging.getLogger(__name__)
 
+# Partitions of a folder log.
+LOG_PARTITIONS = 4
+
 
 def kafka_sink_options(servers: str, topic: str, retries: int = 3) -> dict[str, str]:
     """Options of Spark's Kafka sink for keyless messages; the producer retries each send ``retries`` times."""
@@ -27,17 +40,47 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str, retries: int
      .options(**kafka_sink_options(servers, topic, retries)).save())
 
 
-def publish_to_folder(messages: DataFrame, folder: str, topic: str, retries: int = 3,
-                      backoff_seconds: float = 1.0) -> str:
-    """Append the messages to a file log folder, retrying a failed write up to ``retries`` times.
+def next_message(spark: SparkSession, folder: str, partitions: int) -> tuple[int, int]:
+    """The number of the next write to a folder log, and that of its first message over all partitions.
+
+    Messages are dealt over the partitions in turn, so the newest write that has any tells how far the log is.
+    """
+    writes = numbered_folders(spark, folder, "write")
+    for write in writes:
+        last = (spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{folder}/write={write}")
+                .agg(F.max(F.col("offset") * partitions + F.col("partition"))).first()[0])
+        if last is not None:
+            return writes[0] + 1, last + 1
+    return (writes[0] + 1 if writes else 0), 0
+
+
+def publish_to_folder(messages: DataFrame, folder: str, topic: str, order: Sequence[str] = ("event_time",), partitions: int = LOG_PARTITIONS,
+                      write: int | None = None, retries: int = 3, backoff_seconds: float = 1.0) -> str:
+    """Append the messages (their ``value``) to the log in ``folder``, in ``order``; return the folder.
 
-    The write is idempotent (a committed folder is never written again), so
-    a retry after a partial failure cannot duplicate messages.
+    Each message gets the next offset of its partition, whatever task writes it, and
+    offsets grow with ``order``. The messages appear at once, when the finished files
+    are moved into the log, so a failed attempt leaves nothing that a reader could see;
+    it is repeated up to ``retries`` times. ``write`` numbers this write: if the log has
+    it already, nothing is added. A log has one producer at a time and always as many
+    ``partitions``.
     """
-    rows = messages.withColumn("topic", F.lit(topic))
+    spark, folder = messages.sparkSession, folder.rstrip("/")
     for attempt in range(retries + 1):
         try:
-            return write_once(rows, folder)
+            following, first = next_message(spark, folder, partitions)
+            number = following if write is None else write
+            target = f"{folder}/write={number}"
+            if exists(spark, target):
+                return folder
+            rows = numbered(messages.select("value", *order), [], [*order, "value"], "_message")
+            message = F.col("_message") + first
+            staged = f"{folder}/_staging/{uuid.uuid4().hex}"
+            rows.select(F.lit(topic).alias("topic"), (message % partitions).cast("int").alias("partition"),
+                        F.floor(message / partitions).alias("offset"), F.lit(datetime.now(timezone.utc)).alias("timestamp"), "value").write.parquet(staged)
+            number_files(spark, staged)
+            move(spark, staged, target)
+            return folder
         except Exception:
             if attempt == retries:
                 raise
