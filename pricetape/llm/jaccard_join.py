@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from pricetape.llm.components import components
 from pricetape.llm.memory import gives_back
-from pricetape.llm.tables import documents, saved
+from pricetape.llm.tables import documents, other_columns_aside, saved
 from pricetape.llm.words import mix, seeds, shingles, texts, words
 from pricetape.session import broadcast_if_small
 
@@ -250,6 +250,7 @@ def similar_texts(docs: DataFrame, text: str = "text", keep: str = "doc_id") ->
             .select(F.col("doc").alias(keep), "n_shingles", F.coalesce("component_id", "doc").alias("component_id")))
 
 
+@other_columns_aside
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, the one with the smallest ``doc_id``, and all that are alone.
 

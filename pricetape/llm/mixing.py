@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricetape.llm.tables import documents
+from pricetape.llm.tables import documents, other_columns_aside
 from pricetape.session import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -202,6 +202,7 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", kee
                        copies.alias("copies"))
 
 
+@other_columns_aside
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: a row of ``docs`` (text, source, n_chars and other columns) for each time that it is taken.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricetape.llm.memory import gives_back
-from pricetape.llm.tables import documents, saved
+from pricetape.llm.tables import documents, other_columns_aside, saved
 from pricetape.llm.words import SHINGLE, mix, seeds, shingles, texts, words
 from pricetape.session import broadcast_if_small
 
@@ -215,6 +215,7 @@ def _shingles(text: pa.Array) -> np.ndarray:
     return next((shingles(words(t))[0] for t in texts(text)), np.zeros(0, np.uint64))
 
 
+@other_columns_aside
 def without_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, n_chars and other columns) without the passages that an earlier document has.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetape.llm.memory import gives_back
-from pricetape.llm.tables import documents, saved, table
+from pricetape.llm.tables import documents, other_columns_aside, saved, table
 from pricetape.llm.words import Texts, mix, texts, words
 
 # Labelled rows to learn from, at most: those with the smallest hashes of their ids.
@@ -229,6 +229,7 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
     return train_chain(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), ("low_quality", "toxicity"))
 
 
+@other_columns_aside
 def without_toxic(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """The rows of ``docs`` whose text is not toxic; those without a text stay."""
     # The probabilities get names that no column of the documents has.
