@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import functools
 import inspect
+import threading
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -18,6 +19,13 @@ def give_back() -> None:
         trim(0)
 
 
+def _soon() -> None:
+    """Gives memory back in half a second, when what a function got and returned is gone as well."""
+    timer = threading.Timer(0.5, give_back)
+    timer.daemon = True
+    timer.start()
+
+
 def gives_back(run: Callable) -> Callable:
     """``run``, a function for a worker over batches or a group's tables, that gives unused memory back when it is done.
 
@@ -27,7 +35,7 @@ def gives_back(run: Callable) -> Callable:
         @functools.wraps(run)
         def batches(rows):
             yield from run(rows)
-            give_back()
+            _soon()
         return batches
 
     def group(rows):
@@ -35,11 +43,13 @@ def gives_back(run: Callable) -> Callable:
             return run(rows)
         finally:
             give_back()
+            _soon()
 
     def groups(rows, others):
         try:
             return run(rows, others)
         finally:
             give_back()
+            _soon()
 
     return group if len(inspect.signature(run).parameters) == 1 else groups
