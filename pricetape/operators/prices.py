@@ -1,4 +1,4 @@
-"""Price history of symbols: candles, comparison with quotes, hourly returns, correlation and risk.
+"""Price history of symbols: candles, outliers, comparison with quotes, hourly returns, correlation and risk.
 
 All take clean ticks (symbol, price, event_time, partition, offset), which may hold
 redelivered copies. A symbol's ticks follow each other by (event_time, partition, offset).
@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetape.functions.formatting import seconds_between
-from pricetape.operators.ordered import running_before
-from pricetape.schemas import LOG_KEY, ORDER_COLUMNS
+from pricetape.operators.ordered import numbered, running_before
+from pricetape.schemas import HISTORY_COLUMNS, LOG_KEY, ORDER_COLUMNS
 from pricetape.session import checkpointed
 
 # Symbols whose series one task holds on each side of a block of pairs.
 SYMBOLS_TOGETHER = 500
+# Ticks before and after a tick that tell what price to expect, and ticks of a symbol that one task judges.
+AROUND, TICKS_TOGETHER = 10, 100_000
 
 
 def positive(price: Column) -> Column:
@@ -58,6 +60,53 @@ def candle_prices(candles: DataFrame, size: str) -> DataFrame:
                           F.col("low").alias("low_price"), F.col("last.price").alias("close_price"), "ticks")
 
 
+# ---------------------------------------------------------------- outliers
+
+
+def expected_prices(prices: np.ndarray, around: int = AROUND) -> tuple[np.ndarray, np.ndarray]:
+    """For each price of a series: the median of the finite prices around it, its own included, and their spread.
+
+    The spread is 1.4826 times the median distance from that median, which estimates
+    the standard deviation of normal noise but is not moved by a few wild values.
+    """
+    padded = np.pad(np.where(np.isfinite(prices), prices, np.nan), around, constant_values=np.nan)
+    near = np.sort(np.lib.stride_tricks.sliding_window_view(padded, 2 * around + 1), axis=1)
+    # Missing values are sorted to the end.
+    count, row = np.isfinite(near).sum(axis=1), np.arange(len(near))
+
+    def middle(values: np.ndarray) -> np.ndarray:
+        low, high = values[row, np.maximum(count - 1, 0) // 2], values[row, count // 2 if values.shape[1] > 1 else 0]
+        return np.where(count % 2 == 1, low, low / 2 + high / 2)
+
+    expected = middle(near)
+    return expected, 1.4826 * middle(np.sort(np.abs(near - expected[:, None]), axis=1))
+
+
+def judge_prices(ticks: DataFrame, around: int = AROUND, together: int = TICKS_TOGETHER) -> DataFrame:
+    """Every distinct tick with its ``expected_price`` and whether it is an ``outlier``.
+
+    An outlier is infinite or lies more than three spreads from what the ``around`` ticks
+    before and after it let expect. A symbol's series is cut in runs of ``together`` ticks;
+    each run also gets the few ticks beside it, so a busy symbol is judged by many tasks.
+    """
+    rows = numbered(ticks.select(*HISTORY_COLUMNS), ["symbol"], ORDER_COLUMNS, "number", distinct=True)
+    run, place = F.floor(F.col("number") / together), F.col("number") % together
+    runs = F.array(run, F.when((place < around) & (run > 0), run - 1), F.when(place >= together - around, run + 1))
+    dealt = rows.withColumn("run", F.explode(F.array_compact(runs)))
+
+    def judge(key: tuple, own: pa.Table) -> pa.Table:
+        own = own.sort_by("number")
+        prices, number = own.column("price").to_numpy(), own.column("number").to_numpy()
+        expected, spread = expected_prices(prices, around)
+        with np.errstate(invalid="ignore"):
+            outlier = np.isinf(prices) | (np.abs(prices - expected) > 3 * spread)
+        judged = own.select(list(HISTORY_COLUMNS)).append_column("expected_price", pa.array(expected, from_pandas=True)).append_column("outlier", pa.array(outlier))
+        return judged.filter(pa.array(number // together == key[1].as_py()))
+
+    return dealt.groupBy("symbol", "run").applyInArrow(
+        judge, "symbol string, price double, event_time timestamp, partition int, offset long, expected_price double, outlier boolean")
+
+
 # ---------------------------------------------------------------- quotes against the log
 
 

@@ -9,7 +9,7 @@ from pricetape.operators.decode import normalize_ticks
 from pricetape.operators.quotes import quotes_to_ticks
 from pricetape.schemas import DEFAULT_TOPIC
 from pricetape.session import run_folder, spread, use_utc
-from pricetape.sinks import latest_version, write_version
+from pricetape.sinks import latest_version, write_once, write_version
 from pricetape.sources import tables
 
 
@@ -35,6 +35,13 @@ def price_candles(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return write_version(minute.unionByName(hour).unionByName(day), root, version)
 
 
+def price_outliers(spark: SparkSession, tables_dir: str, output_dir: str | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Ticks out of line with their neighbours, stored apart from the remaining ones (``outlier=true`` and ``outlier=false``)."""
+    judged = prices.judge_prices(_ticks(spark, tables_dir, topic))
+    path = write_once(judged, output_dir or run_folder(spark, "judged_ticks"), partition_by=["outlier"])
+    return spark.read.schema(judged.schema).parquet(path).where("outlier").drop("outlier")
+
+
 def quote_price_check(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """How far captured quotes lie from the newest price that the log had at their time."""
     quotes = quotes_to_ticks(spread(tables.quote_responses(spark, tables_dir)))

@@ -184,7 +184,7 @@ def feed_replay(spark: SparkSession, tables_dir: str, root: str | None = None, t
 def _replay_window_job(spark: SparkSession, tables_dir: str, records_per_batch: int):
     """Replay the log in micro-batches of at most ``records_per_batch`` records through the window job.
 
-    Returns (changelog table root, progress rows). Batches follow the order in
+    Returns (changelog table root, table of progress reports). Batches follow the order in
     which records were appended, so only ticks that reached the log late meet
     windows that earlier batches have closed.
     """
@@ -197,16 +197,14 @@ def _replay_window_job(spark: SparkSession, tables_dir: str, records_per_batch:
     def land(batch: DataFrame, batch_id: int) -> None:
         write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/changes/batch={batch_id}")
 
-    key = "spark.sql.streaming.numRecentProgressUpdates"
-    before = spark.conf.get(key)
-    # Keep one progress report per micro-batch of this run (a few hundred bytes each).
-    spark.conf.set(key, "1000000")
+    progress = window_job.ProgressTable(spark, f"{root}/progress")
+    spark.streams.addListener(progress)
     try:
         with state_partitions(spark):
-            q = drain(foreach_batch_writer(changelog, land, f"{root}/checkpoint", "update").start())
+            drain(foreach_batch_writer(changelog, land, f"{root}/checkpoint", "update").start())
+        return f"{root}/changes", progress.finish()
     finally:
-        spark.conf.set(key, before)
-    return f"{root}/changes", window_job.progress_rows(q)
+        spark.streams.removeListener(progress)
 
 
 def late_window_revisions(spark: SparkSession, tables_dir: str, records_per_batch: int = 2000) -> DataFrame:
@@ -226,10 +224,4 @@ def late_window_revisions(spark: SparkSession, tables_dir: str, records_per_batc
 def watermark_progress(spark: SparkSession, tables_dir: str, records_per_batch: int = 2000) -> DataFrame:
     """One row per micro-batch of the window job: input rows, watermark, rows dropped as late, state size."""
     _, progress = _replay_window_job(spark, tables_dir, records_per_batch)
-    schema = T.StructType([
-        T.StructField("batch_id", T.LongType()), T.StructField("input_rows", T.LongType()),
-        T.StructField("watermark", T.StringType()), T.StructField("rows_dropped_by_watermark", T.LongType()),
-        T.StructField("state_rows", T.LongType())])
-    rows = [(p["batch_id"], p["input_rows"], p["watermark"], p["rows_dropped_by_watermark"], p["state_rows"])
-            for p in progress]
-    return spark.createDataFrame(rows, schema).withColumn("watermark", F.to_timestamp("watermark"))
+    return progress

@@ -48,23 +48,33 @@ def foreach_batch_writer(stream: DataFrame, fn, checkpoint: str, output_mode: st
     return with_trigger(w, trigger)
 
 
+# Keeps the state of stateful streams on the executors' disks, with only a cache of it in memory.
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start a new stateful stream with at most ``n`` shuffle partitions, or with the session's number.
+    """Start a new stateful stream with at most ``n`` shuffle partitions, or with the session's number, and its state on disk.
 
     Every micro-batch of a stateful query touches each of its state
     partitions, and Spark fixes their number in the checkpoint when the query
     first starts. Only a local session that never chose a number gets one per
-    core in place of Spark's default. The setting is restored afterwards.
+    core in place of Spark's default. State lies in RocksDB, so that windows of very
+    many symbols need not fit in memory, unless the session names another provider.
+    Both settings are restored afterwards; a restart keeps what its checkpoint has.
     """
-    key = "spark.sql.shuffle.partitions"
+    key, provider = "spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass"
     before = str(spark.conf.get(key))
     sc = spark.sparkContext
     unset = sc.master.startswith("local[") and before == "200" and sc.getConf().get(key) is None
     want = n or (sc.defaultParallelism if unset else None)
     if want and (not before.isdigit() or int(before) > want):
         spark.conf.set(key, str(want))
+    chosen = spark.conf.get(provider)
+    if sc.getConf().get(provider) is None:
+        spark.conf.set(provider, ON_DISK)
     try:
         yield
     finally:
         spark.conf.set(key, before)
+        spark.conf.set(provider, chosen)

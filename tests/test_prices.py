@@ -7,10 +7,11 @@ import math
 import random
 from collections import defaultdict
 from itertools import combinations
-from statistics import correlation, stdev
+from statistics import correlation, median, stdev
 
 import pytest
 
+from pricetape import sinks
 from pricetape.operators import prices
 from pricetape.plans import log, quotes
 from pricetape.plans import prices as jobs
@@ -55,6 +56,28 @@ def test_stored_candles_are_replaced(spark, sf_small, scratch):
     assert again.count() == first.count() > 0 and same_rows([tuple(r) for r in first.collect()], [tuple(r) for r in again.collect()], rel=0)
 
 
+@pytest.mark.parametrize("together", [25, 100_000])
+def test_outliers_equal_brute_force(spark, ticks, together):
+    series, expected = defaultdict(list), []
+    for r in in_order(ticks):
+        series[r[0]].append(r)
+    for own in series.values():
+        for i, r in enumerate(own):
+            near = [x[1] for x in own[max(0, i - 10):i + 11] if math.isfinite(x[1])]
+            middle = median(near) if near else None
+            if math.isinf(r[1]) or abs(r[1] - middle) > 3 * 1.4826 * median(abs(x - middle) for x in near):
+                expected.append((*r, middle))
+    found = prices.judge_prices(spark.createDataFrame(ticks, HISTORY_SCHEMA), together=together)
+    assert found.count() == sum(map(len, series.values()))
+    assert len(expected) > 50 and same_rows([tuple(r) for r in found.where("outlier").drop("outlier").collect()], expected)
+
+
+def test_outliers_are_stored_apart(spark, sf_small, scratch):
+    outliers = jobs.price_outliers(spark, sf_small, f"{scratch}/judged")
+    stored = spark.read.parquet(sinks.committed_path(spark, f"{scratch}/judged"))
+    assert 0 < outliers.count() == stored.where("outlier = 'true'").count() < stored.count() == log.normalize_ticks(spark, sf_small).distinct().count()
+
+
 def brute_force_check(asked, ticks):
     known, found = defaultdict(list), defaultdict(list)
     usable = lambda price: 0 < price < math.inf

@@ -17,6 +17,7 @@ from pricetape.operators.windows import window_price_stats
 from pricetape.plans import streams
 from pricetape.schemas import TOPIC_RECORD_SCHEMA, WINDOW_STATS_SCHEMA
 from pricetape.sinks import UpsertTable, committed_path, write_quarantine, write_version
+from pricetape.sources.log import file_log_stream
 from pricetape.streaming import window_job
 from pricetape.streaming.common import checkpoint_location, drain
 from pricetape.streaming.history_job import RollingHistory, SourceTracker
@@ -88,6 +89,21 @@ def test_lateness_and_restart_one_file_per_run(spark, scratch):
     assert final[(T0, "AAA")] == 15.0 and final[(T0 + 30 * s, "AAA")] == 30.0
 
 
+def test_a_restart_gives_what_one_run_with_the_same_batches_gives(spark, small_records, scratch):
+    # A run that ends adds a batch without records, which moves the watermark on; the other run has none there.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    middle = small_records.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.6)).first()[0]
+    early = F.unix_micros("timestamp") < middle
+    small_records.where(early).coalesce(1).write.parquet(f"{scratch}/log/1")
+    streams.run_window_stats(spark, file_log_stream(spark, f"{scratch}/log", files_per_batch=1), f"{scratch}/restarted")
+    small_records.where(~early).coalesce(1).write.parquet(f"{scratch}/log/2")
+    restarted, whole = (streams.run_window_stats(spark, file_log_stream(spark, f"{scratch}/log", files_per_batch=1), f"{scratch}/{job}")
+                        for job in ("restarted", "whole"))
+    spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    rows = [tuple(r) for r in whole.collect()]
+    assert rows and same_rows([tuple(r) for r in restarted.collect()], rows)
+
+
 def test_checkpoint_modes(scratch):
     assert checkpoint_location(scratch, "REUSE") == scratch.rstrip("/")
     assert checkpoint_location(scratch, "Reuse ") == scratch.rstrip("/")
