@@ -37,8 +37,12 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 # Elements that a new element of the same kind, or any block for p, ends.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-# Words in a class, id or role that mark a part around the article.
-AROUND = re.compile(r"(?i)(?<![a-z])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
+# Open elements beyond which a new one is no block of its own; its text joins the block around it.
+DEEPEST = 150
+# A form around the article, and not one in it or beside it.
+FORM_AROUND = re.compile(r"(?is)<form\b.*?<(article|main|h1|p)\b")
+# Words in a class, id or role that mark a part around the article. "has-sidebar" marks what lies beside one.
+AROUND = re.compile(r"(?i)(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
                     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|promotion|related|replies|respond|share|sharing|sidebar|"
                     r"social|sponsor(ed)?|subscribe|toolbar|widget|complementary|contentinfo|search)(?![a-z])")
 
@@ -56,8 +60,9 @@ class Block:
 class _Tree(HTMLParser):
     """Builds the block tree of a page, without the parts around the article."""
 
-    def __init__(self) -> None:
+    def __init__(self, skipped: frozenset[str] = SKIPPED) -> None:
         super().__init__(convert_charrefs=True)
+        self.skipped = skipped
         self.root = Block("page")
         self.open: list[tuple[str, Block | None]] = [("page", self.root)]  # no block: inline, or left out
         self.left_out = 0
@@ -98,15 +103,17 @@ class _Tree(HTMLParser):
                 break
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         in_article = any(name in ("article", "main") for name, _ in self.open)
-        if self.left_out or tag in SKIPPED or (tag == "header" and not in_article) or (tag not in ("html", "body", "article", "main") and AROUND.search(marks)):
+        if self.left_out or tag in self.skipped or (tag == "header" and not in_article) or (tag not in ("html", "body", "article", "main") and AROUND.search(marks)):
             if not self.left_out:
                 self.end_run()
             self.left_out += 1
             self.open.append((tag, None))
             return
         self.end_run()
-        block = Block(tag)
-        next(b for _, b in reversed(self.open) if b).inside.append(block)
+        around = next(b for _, b in reversed(self.open) if b)
+        block = Block(tag) if len(self.open) < DEEPEST else around
+        if block is not around:
+            around.inside.append(block)
         self.open.append((tag, block))
 
     def handle_endtag(self, tag: str) -> None:
@@ -125,6 +132,11 @@ def block_tree(html: str) -> Block:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    if next(leaves(tree.root), None) is None and FORM_AROUND.search(html):
+        # Some sites put the whole page in a form.
+        tree = _Tree(SKIPPED - {"form"})
+        tree.feed(html)
+        tree.close()
 
     def find(block: Block) -> Iterator[Block]:
         for inner in block.inside:

@@ -61,6 +61,15 @@ def test_the_article_is_kept_and_what_is_around_it_is_not():
     assert main_text(None) == main_text("") == main_text("<p>") == ""
 
 
+def test_articles_in_forms_deep_elements_and_odd_wrappers_are_kept():
+    assert main_text("<body><form><nav>Menu</nav><p>One</p><p>two <input></p></form></body>") == "One\ntwo"
+    assert main_text("<body><form>Name <input><button>Go</button></form></body>") == ""
+    assert main_text('<body><div class="page has-sidebar"><p>Text</p><div class="sidebar">Side</div></div></body>') == "Text"
+    deep = "<div>" * 5000 + "<p>Far in</p>" + "</div>" * 5000 + "<p>Out</p>"
+    assert main_text(deep) == "Far in\nOut"
+    assert induce_wrapper([deep.replace("Far", f"Far {i}") for i in range(4)]) is not None
+
+
 def test_blocks_that_all_pages_of_a_host_have_are_template(spark):
     pages = [f"<body><div>Our site</div><div><p>Text {i} of a story {i * 7}</p><p>More {i * i}</p></div><div>All rights</div>" for i in range(8)]
     assert induce_wrapper(pages[:2]) is None and induce_wrapper(pages[:1] * 6) is None
