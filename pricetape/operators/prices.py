@@ -188,10 +188,11 @@ def price_correlation(ticks: DataFrame, together: int = SYMBOLS_TOGETHER) -> Dat
         # Pairs that begin together share their hours.
         for start in np.unique(starts[starts < returns.shape[1]]):
             a, b = left[starts[left] <= start], right[starts[right] <= start]
-            table = correlations(returns[a, start:], returns[b, start:]) if len(a) and len(b) else np.zeros((0, 0))
-            for i, j in np.argwhere(~np.isnan(table)):
+            table = correlations(returns[a, start:], returns[b, start:]) if len(a) and len(b) else np.zeros((len(a), len(b)))
+            begin_now = np.maximum(starts[a][:, None], starts[b]) == start
+            for i, j in np.argwhere(begin_now & ~np.isnan(table)):
                 x, y = a[i], b[j]
-                if max(starts[x], starts[y]) == start and (names[x] < names[y] or block[x] != block[y]):
+                if names[x] < names[y] or block[x] != block[y]:
                     found.append((*sorted((names[x], names[y])), returns.shape[1] - start, table[i, j]))
         columns = zip(*found, strict=True) if found else ((),) * 4
         return pa.table([pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.float64()), strict=True)],
