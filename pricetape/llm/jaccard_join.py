@@ -1,14 +1,17 @@
 """All texts whose word shingles have a Jaccard similarity of 0.8 or more, by PartEnum signatures.
 
 Two sets of nearly equal size that are so similar differ in few shingles. The
-shingle domain is partitioned, and a set's signatures are the hashes of what it
-holds in each part; as the few differences leave parts alone, similar sets share
-a signature. Sets that share one are candidates, and candidates are compared
-exactly.
+shingle domain is partitioned, so that some parts have one difference at most.
+Each part is cut in slices, and a set's signatures are the hashes of what it holds
+in every choice of all slices but one; the choice that leaves out the difference
+is the same in both sets. Sets that share a signature are candidates, and
+candidates are compared exactly.
 
 Equal sets are one node. A group of similar sets is not compared pair by pair:
 each set is first compared with the likeliest of the leaders that it shares
 signatures with, and then only with sets that it is not yet connected with.
+Where very many of these share a signature, as texts made from one template do,
+only those that also share one of their rarest shingles are compared.
 """
 
 from __future__ import annotations
@@ -33,6 +36,10 @@ from pricetape.session import broadcast_if_small
 _GROWTH = 1.5
 # Chance that two sets at the least similarity share no signature, at most.
 _MISS = 1e-7
+# Slices of a part; a signature leaves out one of them.
+_SLICES = 4
+# Unconnected sets with one signature that are compared pair by pair, at most, and counters of shingles.
+_CROWD, _COUNTERS = 100, 1 << 18
 # 64-bit words of a set's parity sketch, and leaders that a set is compared with.
 _SKETCH, _LEADERS = 16, 3
 SKETCH = [f"sketch{i}" for i in range(_SKETCH)]
@@ -40,23 +47,26 @@ SKETCH = [f"sketch{i}" for i in range(_SKETCH)]
 
 @lru_cache
 def size_bands() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First size, number of parts and number of signatures of each band.
+    """First size, number of parts and number of parts with signatures of each band.
 
     A pair belongs to the band of its larger set, of at most ``u`` shingles. As
     it shares 8 of 9 shingles of both sets' total, it differs in ``k <= 2 u / 9``.
-    With half as many parts as differences, a part is the same in both with a
-    chance of one in seven, while less similar sets seldom share one. Parts of
-    one or more partitionings are used until a miss is as rare as ``_MISS``.
+    With ``n > k / 2`` parts, one part at least has no more than one difference,
+    and about two in five parts do. A choice of slices without shingles has no
+    signature, so small sets need more than one partitioning, while large ones
+    don't need all parts: as many are used as make a miss as rare as ``_MISS``.
     """
     first, parts, used = [1], [], []
     while first[-1] < 1 << 40:
         low = first[-1]
         first.append(max(low + 1, math.ceil(low * _GROWTH)))
         k = 2 * (first[-1] - 1) // 9
-        n = max(k // 2 + 1, min(k + 1, 4))
+        n = k // 2 + 1
         parts.append(n)
-        alike = (1 - 1 / n) ** k * (1 - (1 - 1 / n) ** math.ceil(0.8 * low)) if k else 1
-        used.append(math.ceil(math.log(_MISS) / math.log1p(-alike)) if k else 0)
+        empty = (1 - (1 - 1 / _SLICES) / n) ** math.ceil(0.8 * low)
+        alike = ((1 - 1 / n) ** k + k / n * (1 - 1 / n) ** (k - 1)) * (1 - empty) if k else 1
+        # Either all parts of some partitionings, each of which misses only through empty choices, or parts taken one by one.
+        used.append(min(n * math.ceil(math.log(_MISS) / math.log(empty)), math.ceil(math.log(_MISS) / math.log1p(-alike))) if k else 0)
     return np.array(first[:-1]), np.array(parts), np.array(used)
 
 
@@ -64,7 +74,7 @@ def signatures(own: np.ndarray) -> np.ndarray:
     """The signatures of one set of shingle hashes, given in ascending order.
 
     A set takes part in its own band and in each higher one whose smallest sets
-    are not too large for it. Parts without shingles have no signature.
+    are not too large for it.
     """
     first, parts, used = size_bands()
     size = len(own)
@@ -73,15 +83,15 @@ def signatures(own: np.ndarray) -> np.ndarray:
     while band < len(first) and (first[band] <= size or 4 * first[band] <= 5 * size):
         for turn, done in enumerate(range(0, used[band], parts[band])):
             hashes = own if not turn else np.sort(mix(own + np.uint64(turn)))
-            part = (hashes >> np.uint64(32)) * np.uint64(parts[band]) >> np.uint64(32)
+            piece = (hashes >> np.uint64(32)) * np.uint64(parts[band] * _SLICES) >> np.uint64(32)
             # The last partitioning may need only its first parts.
-            part = part[:np.searchsorted(part, np.uint64(used[band] - done))]
-            if len(part):
-                starts = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1))
-                key = part[starts] + np.uint64((band << 48) + (turn << 40))
-                out.append(np.add.reduceat(mix(hashes[:len(part)]), starts) ^ mix(key))
+            bounds = np.searchsorted(piece, np.arange(min(parts[band], used[band] - done) * _SLICES + 1, dtype=np.uint64))
+            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes[:bounds[-1]]), dtype=np.uint64)))[bounds]
+            held, count = (np.diff(x).reshape(-1, _SLICES) for x in (total, bounds))
+            chosen = held.sum(axis=1, keepdims=True, dtype=np.uint64) - held
+            out.append(chosen[count.sum(axis=1, keepdims=True) > count] ^ mix(np.array([(band << 48) + (turn << 40)], np.uint64)))
         band += 1
-    return mix(np.concatenate(out)) if out else np.zeros(0, np.uint64)
+    return mix(np.unique(np.concatenate(out))) if out else np.zeros(0, np.uint64)
 
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -204,6 +214,55 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, keep: str) -> DataFr
             .where(100 * common >= 80 * (F.size("x.own") + F.size("y.own") - common)).select("a", "b"))
 
 
+def _rarest_in_common(crowd: DataFrame, docs: DataFrame, text: str, keep: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets in ``crowd`` that share one of their rarest shingles and are not connected yet.
+
+    ``crowd`` has shingle_set, component and doc. Sets with a similarity of 0.8 have
+    8 of 9 shingles of both sets' total in common. So with all shingles in one order,
+    one of the first ninth of the smaller set is among the first fifth of the larger
+    one. Rare shingles come first, so what a template brings to all its texts is
+    seldom among them. Counters tell which are rare; several shingles share one, which
+    can only change the order.
+    """
+    rows = docs.select(keep, text).join(crowd.select(F.col("doc").alias(keep)).distinct(), keep, "left_semi").select(text)
+
+    @gives_back
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            for _, own, _ in _sets(batch.column(0)):
+                np.add.at(counts, (own % np.uint64(_COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"counter": used, "count": counts[used]})
+
+    found = rows.mapInArrow(count, "counter long, count long").groupBy("counter").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(_COUNTERS, np.int64)
+    counts[found.column("counter").to_numpy()] = found.column("count").to_numpy()
+
+    @gives_back
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingle, names, size, early = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, bool)]
+            for _, own, name in _sets(batch.column(0)):
+                n = len(own)
+                first = own[np.lexsort((own, counts[(own % np.uint64(_COUNTERS)).astype(np.int64)]))[:n - -(-4 * n // 5) + 1]]
+                shingle.append(first)
+                names.append(name)
+                size.append(n)
+                early.append(np.arange(len(first)) <= n - -(-8 * n // 9))
+            each = [len(x) for x in shingle[1:]]
+            yield pa.record_batch({"shingle": np.concatenate(shingle).view(np.int64), "shingle_set": np.repeat(np.array(names, np.int64), each),
+                                   "size": np.repeat(np.array(size, np.int64), each), "early": np.concatenate(early)})
+
+    first = rows.mapInArrow(rarest, "shingle long, shingle_set long, size long, early boolean").distinct()
+    first = saved(first.join(crowd.select("shingle_set", "component"), "shingle_set"), "rarest_shingles")
+    x, y = first.where("early").alias("x"), first.alias("y")
+    larger = (F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.shingle_set") < F.col("y.shingle_set")))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & larger & (5 * F.col("x.size") >= 4 * F.col("y.size"))
+                   & (F.col("x.component") != F.col("y.component")))
+            .select(F.col("x.shingle_set").alias("a"), F.col("y.shingle_set").alias("b")).distinct())
+
+
 def similar_texts(docs: DataFrame, text: str = "text", keep: str = "doc_id") -> DataFrame:
     """``keep``, n_shingles and component_id of every row.
 
@@ -232,12 +291,22 @@ def similar_texts(docs: DataFrame, text: str = "text", keep: str = "doc_id") ->
     # What is left: sets that share a signature but are not connected yet.
     placed = shared.join(joined, F.col("shingle_set") == F.col("node"), "left").select(
         "signature", "shingle_set", F.coalesce("component", "shingle_set").alias("component"))
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = saved(placed.join(mixed, "signature", "left_semi").join(sets, "shingle_set"), "open_signatures")
-    pairs = (placed.alias("x").join(placed.alias("y"), (F.col("x.signature") == F.col("y.signature"))
-                                    & (F.col("x.component") < F.col("y.component")) & _may_match("x", "y"))
+    mixed = placed.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), (F.count("*") > _CROWD).alias("crowded")).where("low < high")
+    placed = saved(placed.join(mixed.select("signature", "crowded"), "signature"), "open_signatures")
+    few = placed.where("not crowded").join(sets, "shingle_set")
+    pairs = (few.alias("x").join(few.alias("y"), (F.col("x.signature") == F.col("y.signature"))
+                                 & (F.col("x.component") < F.col("y.component")) & _may_match("x", "y"))
              .select(F.col("x.shingle_set").alias("a"), F.col("y.shingle_set").alias("b"),
-                     F.col("x.doc").alias("a_doc"), F.col("y.doc").alias("b_doc")).distinct())
+                     F.col("x.doc").alias("a_doc"), F.col("y.doc").alias("b_doc")))
+    crowd = saved(placed.where("crowded").select("shingle_set", "component").distinct().join(sets.select("shingle_set", "doc"), "shingle_set"), "crowd")
+    if not crowd.isEmpty():
+        close = _rarest_in_common(crowd, docs, text, keep)
+        pairs = pairs.union(
+            close.join(sets.alias("x"), F.col("a") == F.col("x.shingle_set"))
+            .join(sets.alias("y"), (F.col("b") == F.col("y.shingle_set")) & _may_match("x", "y"))
+            .select("a", "b", F.col("x.doc").alias("a_doc"), F.col("y.doc").alias("b_doc")))
+    pairs = pairs.distinct()
     more = saved(_verified(pairs, docs, text, keep), "links")
     joined = components(links.union(more))
 

@@ -169,12 +169,30 @@ def test_the_chain_finds_marked_texts_it_has_not_seen(spark, make_docs, invent):
 
 # --- near copies
 
-def test_groups_of_near_copies_equal_brute_force(spark, make_docs, invent):
+def near_copies(invent):
     rng = random.Random(2)
     rows = list(ODD)
     for size in (5, 6, 9, 14, 30, 80, 200):
         base = invent(size)
         rows += [base, base.upper(), base + " more", *(edited(base, rng.randrange(1 + size // 12), rng) for _ in range(12))]
+    return rows
+
+
+def filled_templates(invent):
+    """Texts from two templates: most are too different to be linked, and a few are filled in alike but for the end."""
+    rng = random.Random(4)
+    rows = []
+    for size in (44, 60):
+        words = invent(size).split()
+        for i in range(150):
+            words[10], words[25] = str(rng.randrange(10**9)), str(rng.randrange(10**9))
+            rows += [" ".join(words)] + [" ".join(words[:-1]) + " end"] * (i % 10 == 0)
+    return rows
+
+
+@pytest.mark.parametrize("invented", [near_copies, filled_templates])
+def test_groups_of_near_copies_equal_brute_force(spark, make_docs, invent, invented):
+    rows = invented(invent)
     docs = make_docs(rows)
     sets = {}
     for i, text in enumerate(rows):
