@@ -214,17 +214,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, keep: str) -> DataFr
             .where(100 * common >= 80 * (F.size("x.own") + F.size("y.own") - common)).select("a", "b"))
 
 
-def _rarest_in_common(crowd: DataFrame, docs: DataFrame, text: str, keep: str) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets in ``crowd`` that share one of their rarest shingles and are not connected yet.
+def _shingle_counts(rows: DataFrame) -> np.ndarray:
+    """How many shingles of all ``rows``, which have one text column, fall on each of ``_COUNTERS`` counters.
 
-    ``crowd`` has shingle_set, component and doc. Sets with a similarity of 0.8 have
-    8 of 9 shingles of both sets' total in common. So with all shingles in one order,
-    one of the first ninth of the smaller set is among the first fifth of the larger
-    one. Rare shingles come first, so what a template brings to all its texts is
-    seldom among them. Counters tell which are rare; several shingles share one, which
-    can only change the order.
+    Each task returns its counters in a few runs, and the tasks that add them up hold one run of each kind.
     """
-    rows = docs.select(keep, text).join(crowd.select(F.col("doc").alias(keep)).distinct(), keep, "left_semi").select(text)
+    runs = 256
 
     @gives_back
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,33 +227,60 @@ def _rarest_in_common(crowd: DataFrame, docs: DataFrame, text: str, keep: str) -
         for batch in batches:
             for _, own, _ in _sets(batch.column(0)):
                 np.add.at(counts, (own % np.uint64(_COUNTERS)).astype(np.int64), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"counter": used, "count": counts[used]})
+        if counts.any():
+            yield pa.record_batch({"run": np.arange(runs), "counts": [x.tobytes() for x in np.split(counts, runs)]})
+
+    @gives_back
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for run, counts in zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True):
+                total[run] = total.get(run, 0) + np.frombuffer(counts, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
+                                         names=["run", "counts"])
+
+    kind = "run long, counts binary"
+    counts = np.zeros((runs, _COUNTERS // runs), np.int64)
+    for run, own in rows.mapInArrow(count, kind).repartition("run").mapInArrow(add, kind).collect():
+        counts[run] = np.frombuffer(own, np.int64)
+    return counts.ravel()
 
-    found = rows.mapInArrow(count, "counter long, count long").groupBy("counter").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(_COUNTERS, np.int64)
-    counts[found.column("counter").to_numpy()] = found.column("count").to_numpy()
+
+def _rarest_in_common(crowd: DataFrame, docs: DataFrame, text: str, keep: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets in ``crowd`` that share one of their rarest shingles and are not connected yet.
+
+    ``crowd`` has shingle_set, component and doc. Sets with a similarity of 0.8 have
+    at least 4 of 9 shingles of their total number in common. So with all shingles in
+    one order, the first one in common comes early enough in both sets for so many to
+    follow: within the first ninth of the smaller set and the first fifth of the larger
+    one. Rare shingles come first, so what a template brings to all its texts is seldom
+    among them. Counters tell which are rare; several shingles share one, which can
+    only change the order.
+    """
+    rows = docs.select(keep, text).join(crowd.select(F.col("doc").alias(keep)).distinct(), keep, "left_semi").select(text)
+    counts = _shingle_counts(rows)
 
     @gives_back
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingle, names, size, early = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, bool)]
+            shingle, names, size, after = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, np.int64)]
             for _, own, name in _sets(batch.column(0)):
                 n = len(own)
                 first = own[np.lexsort((own, counts[(own % np.uint64(_COUNTERS)).astype(np.int64)]))[:n - -(-4 * n // 5) + 1]]
                 shingle.append(first)
                 names.append(name)
                 size.append(n)
-                early.append(np.arange(len(first)) <= n - -(-8 * n // 9))
+                after.append(n - np.arange(len(first)))
             each = [len(x) for x in shingle[1:]]
             yield pa.record_batch({"shingle": np.concatenate(shingle).view(np.int64), "shingle_set": np.repeat(np.array(names, np.int64), each),
-                                   "size": np.repeat(np.array(size, np.int64), each), "early": np.concatenate(early)})
+                                   "size": np.repeat(np.array(size, np.int64), each), "left": np.concatenate(after)})
 
-    first = rows.mapInArrow(rarest, "shingle long, shingle_set long, size long, early boolean").distinct()
+    first = rows.mapInArrow(rarest, "shingle long, shingle_set long, size long, left long").distinct()
     first = saved(first.join(crowd.select("shingle_set", "component"), "shingle_set"), "rarest_shingles")
-    x, y = first.where("early").alias("x"), first.alias("y")
+    x, y = first.where("9 * left >= 8 * size").alias("x"), first.alias("y")
     larger = (F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.shingle_set") < F.col("y.shingle_set")))
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & larger & (5 * F.col("x.size") >= 4 * F.col("y.size"))
+    enough = 9 * F.least("x.left", "y.left") >= 4 * (F.col("x.size") + F.col("y.size"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & larger & enough & (5 * F.col("x.size") >= 4 * F.col("y.size"))
                    & (F.col("x.component") != F.col("y.component")))
             .select(F.col("x.shingle_set").alias("a"), F.col("y.shingle_set").alias("b")).distinct())
 
