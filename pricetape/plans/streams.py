@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricetape.operators.decode import classify_records
+from pricetape.operators.decode import classify_records, decode_strict
 from pricetape.operators.quotes import quote_messages
 from pricetape.schemas import DEFAULT_TOPIC, HISTORY_LIMIT, KPI_SCHEMA, TOPIC_RECORD_SCHEMA, WINDOW_STATS_SCHEMA
-from pricetape.session import run_folder, spread, use_utc
+from pricetape.session import checkpointed, run_folder, spread, use_utc
 from pricetape.sinks import UpsertTable, committed_path, numbered, write_once
 from pricetape.sources import tables
-from pricetape.sources.log import file_log_stream, log_records, raw_table_log_stream, table_log_stream, write_file_log
+from pricetape.sources.log import file_log_stream, log_records, numbered_batches, raw_table_log_stream, table_log_stream, topic_filter, write_file_log
 from pricetape.sources.topic_sink import publish_to_folder
 from pricetape.streaming import window_job
 from pricetape.streaming.common import checkpoint_location, drain, foreach_batch_writer, state_partitions
@@ -225,3 +225,21 @@ def watermark_progress(spark: SparkSession, tables_dir: str, records_per_batch:
     """One row per micro-batch of the window job: input rows, watermark, rows dropped as late, state size."""
     _, progress = _replay_window_job(spark, tables_dir, records_per_batch)
     return progress
+
+
+def window_stats_repair(spark: SparkSession, tables_dir: str, root: str | None = None, records_per_batch: int = 2000) -> DataFrame:
+    """Store the stream's window statistics, then correct those from which it dropped late ticks.
+
+    Returns the corrected windows with their old and new values and the number of ticks that
+    they missed. The corrected table, under ``windows`` in ``root`` (a new folder), equals
+    statistics over the whole log.
+    """
+    use_utc(spark)
+    root = root or run_folder(spark, "window_stats_repair")
+    source = write_file_log(spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(f"{tables_dir}/topic_records.parquet"),
+                            f"{root}/log", records_per_batch)
+    table = UpsertTable(f"{root}/windows", window_job.STATS_KEYS)
+    with state_partitions(spark):
+        drain(window_job.start_upsert(window_job.window_changelog(file_log_stream(spark, source, files_per_batch=1)), table, f"{root}/checkpoint"))
+    ticks = decode_strict(topic_filter(numbered_batches(spark, source), DEFAULT_TOPIC), keep=("batch_id",))
+    return window_job.repair_windows(checkpointed(ticks), table, f"{root}/repairs")

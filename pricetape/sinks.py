@@ -196,6 +196,14 @@ class UpsertTable:
         after = [n for n in numbered(spark, self.root, "batch") if within(n) and (base is None or n > base[0])]
         return base, [path for path in (committed_path(spark, self.batch_path(n)) for n in after) if path]
 
+    def changes(self, spark: SparkSession, schema) -> DataFrame:
+        """The rows that each finished batch stored, with its ``batch_id``."""
+        paths = [path for path in (committed_path(spark, self.batch_path(n)) for n in numbered(spark, self.root, "batch")) if path]
+        if not paths:
+            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
+        rows = spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        return rows.select(*(f.name for f in schema.fields), F.col("batch").cast("long").alias("batch_id"))
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         write_once(changes, self.batch_path(batch_id))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:

@@ -15,6 +15,7 @@ from pricetape.operators import decode, views
 from pricetape.operators import history as hist
 from pricetape.operators.windows import window_price_stats
 from pricetape.plans import streams
+from pricetape.plans.log import window_stats_backfill
 from pricetape.schemas import TOPIC_RECORD_SCHEMA, WINDOW_STATS_SCHEMA
 from pricetape.sinks import UpsertTable, committed_path, write_quarantine, write_version
 from pricetape.sources.log import file_log_stream
@@ -334,3 +335,21 @@ def test_an_ordered_log_has_no_late_ticks(spark, scratch):
         spark.createDataFrame(log, TOPIC_RECORD_SCHEMA).write.parquet(f"{scratch}/{name}/topic_records.parquet")
         progress = streams.watermark_progress(spark, f"{scratch}/{name}", records_per_batch=20).collect()
         assert sum(p["rows_dropped_by_watermark"] for p in progress) == dropped
+
+
+def test_repaired_windows_equal_statistics_over_the_whole_log(spark, sf_small, scratch):
+    s = dt.timedelta(seconds=1)
+    # Ticks appended as they happen, and three that come an hour late: two for stored windows, one for a symbol of its own.
+    rows = [("quotes.live", i % 2, i, T0 + 60 * i * s, msg("AAA", 1.0, T0 + 60 * i * s)) for i in range(60)]
+    rows += [("quotes.live", 0, 100 + i, T0 + (3601 + i) * s, msg(symbol, 9.0, T0 + s)) for i, symbol in enumerate(["AAA", "AAA", "LATE"])]
+    spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(f"{scratch}/made/topic_records.parquet")
+    for tables, per_batch in ((f"{scratch}/made", 20), (sf_small, 100)):
+        root = f"{scratch}/{per_batch}"
+        wrong = [tuple(r)[2:] for r in streams.window_stats_repair(spark, tables, root, per_batch).collect()]
+        repaired = window_job.read_upsert_table(spark, UpsertTable(f"{root}/windows", window_job.STATS_KEYS))
+        assert same_rows([tuple(r) for r in repaired.collect()], [tuple(r) for r in window_stats_backfill(spark, tables).select(repaired.columns).collect()])
+        if per_batch == 20:
+            # The late ticks are in two windows each; the stream stored both for AAA.
+            assert sorted(map(str, wrong)) == sorted(map(str, 2 * [("AAA", 2, 1.0, 1.0, 1.0, 19 / 3, 9.0, 1.0), ("LATE", 1, None, None, None, 9.0, 9.0, 9.0)]))
+        else:
+            assert wrong
