@@ -105,18 +105,19 @@ def token_pieces(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text"
                  capacity: int = CAPACITY) -> DataFrame:
     """Tokenises every row and cuts what is longer than ``capacity``, so that only a first piece can be shorter.
 
-    Returns the ``keep`` columns with piece, start, length and ids_crc32 (of
-    the piece's ids as little-endian 32-bit integers). Each row's ids end with
-    id 0; a null or empty text has only that.
+    Returns the ``keep`` columns with piece, start, length, ids_crc32 (of the
+    piece's ids as little-endian 32-bit integers) and the ``ids`` themselves.
+    Each row's ids end with id 0; a null or empty text has only that.
     """
     coder = Coder(ranks)
 
     @gives_back
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, piece, start, length, crc = [], [], [], [], []
+            row, piece, start, length, crc, tokens = [], [], [], [], [], [np.zeros(0, "<u4")]
             for i, value in enumerate(batch.column(0)):
                 ids = coder.ids(value.as_py())
+                tokens.append(ids)
                 bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for k, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False)):
                     row.append(i)
@@ -125,13 +126,15 @@ def token_pieces(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text"
                     length.append(high - low)
                     crc.append(zlib.crc32(ids[low:high].tobytes()))
             own = [c.take(pa.array(row, pa.int64())) for c in batch.columns[1:]]
+            # Pieces follow each other as their tokens do.
+            ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), pa.int32()), pa.array(np.concatenate(tokens).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))],
-                names=[*keep, "piece", "start", "length", "ids_crc32"])
+                [*own, pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc)), ids],
+                names=[*keep, "piece", "start", "length", "ids_crc32", "ids"])
 
     rows = docs.select(F.col(text).alias("_text"), *keep)
     own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(cut, f"{own}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(cut, f"{own}, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -142,14 +145,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces of a common length are ranked in slices, so no task gets them all.
     """
     names = pieces.columns
+    # The checksum stands for the ids where pieces are told apart.
+    keys = [c for c in names if c != "ids"]
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     placed = sorted(pack_lengths(counts, capacity), key=lambda p: (p.length, p.first))
     slices = max(1, -(-max(counts.values(), default=0) // RANKED_TOGETHER)) * 8
-    sliced = pieces.withColumn("_slice", F.pmod(F.xxhash64(*names), F.lit(slices)).cast("int"))
+    sliced = pieces.withColumn("_slice", F.pmod(F.xxhash64(*keys), F.lit(slices)).cast("int"))
     before = Window.partitionBy("length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sliced.groupBy("length", "_slice").count()
               .select("length", "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")))
-    inside = Window.partitionBy("length", "_slice").orderBy(*names)
+    inside = Window.partitionBy("length", "_slice").orderBy(*keys)
     ranked = (sliced.join(starts, ["length", "_slice"])
               .select(*names, (F.col("_before") + F.row_number().over(inside) - 1).alias("_rank")))
     table = np.array([(p.length, p.first, p.sequence, p.each, p.offset) for p in placed], np.int64).reshape(-1, 5)
@@ -174,12 +179,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """Tokenises rows with a doc_id and a text and packs them into sequences of at most 2,048 tokens.
 
     ``tokenizer_dir`` (by default, what TOKENIZER_DIR names) holds the
-    vocabulary. Returns doc_id, piece, start, length, ids_crc32, sequence_id
-    and offset for each piece.
+    vocabulary. Returns doc_id, piece, start, length, ids_crc32, ids, sequence_id
+    and offset for each piece: ``ids`` stand in that sequence from that offset on.
     """
     return pack(saved(token_pieces(docs, vocabulary(tokenizer_dir)), "token_pieces"))
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents, packed into sequences of at most 2,048 tokens."""
-    return pack_documents(documents(spark, tables_dir))
+    """Where all documents lie in sequences of at most 2,048 tokens, with checksums in place of the ids."""
+    return pack(saved(token_pieces(documents(spark, tables_dir), vocabulary()).drop("ids"), "token_pieces"))

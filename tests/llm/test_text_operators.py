@@ -334,6 +334,7 @@ def test_sequences_hold_exactly_the_tokens(make_docs, invent):
         pieces = sorted(own[i], key=lambda r: r["piece"])
         assert [p["length"] for p in pieces[1:]] == [2048] * (len(pieces) - 1) and pieces[-1]["start"] + pieces[-1]["length"] == len(ids)
         assert all(p["ids_crc32"] == zlib.crc32(ids[p["start"]:p["start"] + p["length"]].tobytes()) for p in pieces)
+        assert [token for p in pieces for token in p["ids"]] == ids.tolist()
     spans = sorted((r["sequence_id"], r["offset"], r["offset"] + r["length"]) for r in rows)
     assert all(b[1] == (a[2] if a[0] == b[0] else 0) and b[2] <= 2048 for a, b in zip(spans, spans[1:], strict=False))
 
