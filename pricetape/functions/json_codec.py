@@ -15,6 +15,8 @@ second pass over the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,14 @@ NOT_OBJECT, BAD_SYMBOL, BAD_PRICE, BAD_TIME = "not_object", "bad_symbol", "bad_p
 TRANSPORT_ERROR, HTTP_ERROR, NOT_JSON, NO_SYMBOL = "transport_error", "http_error", "not_json", "no_symbol"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once for each row however often ``use`` refers to it.
+
+    Written out, each field taken from parsed JSON would parse the text again.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def message_text(value: Column) -> Column:
     """UTF-8 text of a binary message value."""
     return value.cast("string")
@@ -100,7 +110,10 @@ def strict_fields(text: Column, on_bad_time: str = "null") -> Column:
     """
     if on_bad_time not in ("null", "error"):
         raise ValueError("on_bad_time must be 'null' or 'error'")
-    j = F.from_json(whole_json(text), STRICT_SCHEMA)
+    return once(F.from_json(whole_json(text), STRICT_SCHEMA), lambda j: _strict_fields(text, j, on_bad_time))
+
+
+def _strict_fields(text: Column, j: Column, on_bad_time: str) -> Column:
     raw_price = j.getField("price")
     # The typed reader also turns the quoted words "NaN" and "Infinity" into numbers;
     # only those rare rows are parsed again to see whether the token was a string.
@@ -135,13 +148,11 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
 def lenient_fields(text: Column) -> Column:
     """Struct of the three fields as untyped text; all null unless the value is a JSON object."""
-    j = typed_fields(text)
-    ok = is_json_object(text, j)
+    def fields(j: Column) -> Column:
+        ok = is_json_object(text, j)
+        return F.struct(*(F.when(ok, variant_text(j.getField(name))).alias(name) for name in ("symbol", "price", "event_time")))
 
-    def field(name: str) -> Column:
-        return F.when(ok, variant_text(j.getField(name))).alias(name)
-
-    return F.struct(field("symbol"), field("price"), field("event_time"))
+    return once(typed_fields(text), fields)
 
 
 def clean_fields(text: Column) -> Column:
@@ -152,7 +163,10 @@ def clean_fields(text: Column) -> Column:
     NaN, booleans, null and other text are unusable. event_time: an ISO-8601
     string. ``reason`` is null for a usable tick, else the first failed rule.
     """
-    j = typed_fields(text)
+    return once(once(typed_fields(text), lambda j: _clean_values(text, j)), _judged)
+
+
+def _clean_values(text: Column, j: Column) -> Column:
     ok = is_json_object(text, j)
     s, p, t = j.getField("symbol"), j.getField("price"), j.getField("event_time")
     symbol = (F.when(is_string(s), F.variant_get(s, "$", "string"))
@@ -161,12 +175,17 @@ def clean_fields(text: Column) -> Column:
              .when(is_string(p), decimal_or_infinity(F.variant_get(p, "$", "string"))))
     price = F.when(~F.isnan(price), price)
     event_time = F.when(is_string(t), iso_event_time(F.variant_get(t, "$", "string")))
-    reason = (F.when(~ok, F.lit(NOT_OBJECT))
+    return F.struct(ok.alias("ok"), F.when(ok, symbol).alias("symbol"), F.when(ok, price).alias("price"),
+                    F.when(ok, event_time).cast("timestamp").alias("event_time"))
+
+
+def _judged(tick: Column) -> Column:
+    symbol, price, event_time = (tick.getField(name) for name in ("symbol", "price", "event_time"))
+    reason = (F.when(~tick.getField("ok"), F.lit(NOT_OBJECT))
               .when(symbol.isNull(), F.lit(BAD_SYMBOL))
               .when(price.isNull(), F.lit(BAD_PRICE))
               .when(event_time.isNull(), F.lit(BAD_TIME)))
-    return F.struct(F.when(ok, symbol).alias("symbol"), F.when(ok, price).alias("price"),
-                    F.when(ok, event_time).cast("timestamp").alias("event_time"), reason.alias("reason"))
+    return F.struct(symbol.alias("symbol"), price.alias("price"), event_time.alias("event_time"), reason.alias("reason"))
 
 
 # ---------------------------------------------------------------- quotes
@@ -179,7 +198,10 @@ def quote_fields(status: Column, body: Column) -> Column:
     JSON object with a string symbol and a price that is a number or text
     holding a decimal number, NaN or an infinity word.
     """
-    j = F.from_json(whole_json(body), QUOTE_SCHEMA, STANDARD_JSON)
+    return once(F.from_json(whole_json(body), QUOTE_SCHEMA, STANDARD_JSON), lambda j: _quote_fields(status, body, j))
+
+
+def _quote_fields(status: Column, body: Column, j: Column) -> Column:
     ok = is_json_object(body, j)
     s, p = j.getField("symbol"), j.getField("price")
     symbol = F.when(is_string(s), F.variant_get(s, "$", "string"))

@@ -206,6 +206,9 @@ def price_risk(ticks: DataFrame) -> DataFrame:
 
     The highest price so far is carried along over range partitions, so a busy symbol is split.
     """
+    # Stored, as it is read three times and decoding it costs most.
+    ticks = checkpointed(ticks.select(*HISTORY_COLUMNS))
+
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             count, spread = [], []
