@@ -118,6 +118,8 @@ def quote_price_check(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     partition to the next; so a busy symbol is split, and nothing is compared pair by pair.
     """
     tick = F.struct(*ORDER_COLUMNS, "price")
+    # Stored, as sorting into ranges reads both twice and decoding them costs most.
+    quotes, ticks = checkpointed(quotes.select("symbol", "event_time", "price")), checkpointed(ticks.select(*HISTORY_COLUMNS))
     known = ticks.where(positive(F.col("price"))).select("symbol", "event_time", F.lit(0).alias("is_quote"), F.lit(None).cast("double").alias("price"), tick.alias("tick"))
     asked = quotes.where(positive(F.col("price"))).select("symbol", "event_time", F.lit(1).alias("is_quote"), "price")
     rows = running_before(known.unionByName(asked, allowMissingColumns=True), ["symbol"], ["event_time", "is_quote"], "tick", "max", "newest")
