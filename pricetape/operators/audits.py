@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetape.functions.formatting import seconds_between
 from pricetape.operators.ordered import running_before
-from pricetape.session import keep_where
+from pricetape.session import checkpointed, keep_where
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -31,7 +31,8 @@ def late_tick_audit(decoded: DataFrame, delay: str = "2 minutes") -> DataFrame:
     """
     d = keep_where(decoded.select("symbol", "event_time", *ARRIVAL_ORDER,
                                   F.col("event_time").isNotNull().alias("_timed")), "_timed")
-    p = prior_max_event_time(d)
+    # Stored, as sorting into ranges reads the records twice and decoding them costs most.
+    p = prior_max_event_time(checkpointed(d))
     late = F.col("prior_max").isNotNull() & (F.col("event_time") < F.col("prior_max") - F.expr(f"INTERVAL {delay}"))
     return p.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("records"),

@@ -30,8 +30,8 @@ def counted(spark):
     return spark.createDataFrame(rows + rows[:20], TICKS).mapInArrow(count, TICKS), seen
 
 
-@pytest.mark.parametrize("job", [prices.price_risk, lambda t: prices.quote_price_check(t.limit(0), t)],
-                         ids=["risk", "quotes"])
+@pytest.mark.parametrize("job", [audits.late_tick_audit, prices.price_risk, lambda t: prices.quote_price_check(t.limit(0), t)],
+                         ids=["late", "risk", "quotes"])
 def test_ticks_are_computed_once(counted, job):
     ticks, seen = counted
     job(ticks).collect()
