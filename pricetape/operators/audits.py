@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pricetape.functions.formatting import seconds_between
 from pricetape.operators.ordered import running_before
-from pricetape.session import checkpointed, keep_where
+from pricetape.session import checkpointed, keep_where, shuffle_partitions
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
+# Ticks that one task tells apart.
+TOLD_APART_TOGETHER = 500_000
 
 
 def prior_max_event_time(records: DataFrame, order=ARRIVAL_ORDER, partitions: int | None = None) -> DataFrame:
@@ -41,11 +43,19 @@ def late_tick_audit(decoded: DataFrame, delay: str = "2 minutes") -> DataFrame:
 
 
 def duplicate_tick_audit(ticks: DataFrame) -> DataFrame:
-    """Per symbol: rows, distinct log positions and distinct (symbol, price, event_time) ticks."""
-    return ticks.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("partition", "offset").alias("distinct_records"),
-        F.count_distinct("symbol", "price", "event_time").alias("distinct_ticks"))
+    """Per symbol: rows, distinct log positions and distinct (symbol, price, event_time) ticks.
+
+    Both are told apart over as many partitions as keep each to ``TOLD_APART_TOGETHER``
+    ticks or so, however large the log is.
+    """
+    ticks = checkpointed(ticks.select("symbol", "price", "event_time", "partition", "offset"))
+    parts = max(shuffle_partitions(ticks.sparkSession), -(-ticks.count() // TOLD_APART_TOGETHER))
+    records = (ticks.repartition(parts, "partition", "offset").groupBy("symbol", "partition", "offset").agg(F.count("*").alias("_rows"))
+               .groupBy("symbol").agg(F.sum("_rows").alias("rows"), F.count_if(F.col("partition").isNotNull() & F.col("offset").isNotNull()).alias("distinct_records")))
+    distinct = (ticks.select("symbol", "price", "event_time").dropna().repartition(parts, "symbol", "price", "event_time").distinct()
+                .groupBy("symbol").agg(F.count("*").alias("_ticks")))
+    return records.join(distinct, "symbol", "left").select(
+        "symbol", "rows", "distinct_records", F.coalesce("_ticks", F.lit(0)).alias("distinct_ticks"))
 
 
 def offset_gap_audit(records: DataFrame) -> DataFrame:

@@ -30,14 +30,21 @@ def counted(spark):
     return spark.createDataFrame(rows + rows[:20], TICKS).mapInArrow(count, TICKS), seen
 
 
-@pytest.mark.parametrize("job", [audits.late_tick_audit, prices.price_risk, lambda t: prices.quote_price_check(t.limit(0), t)],
-                         ids=["late", "risk", "quotes"])
+@pytest.mark.parametrize("job", [audits.late_tick_audit, audits.duplicate_tick_audit, prices.price_risk, lambda t: prices.quote_price_check(t.limit(0), t)],
+                         ids=["late", "duplicate", "risk", "quotes"])
 def test_ticks_are_computed_once(counted, job):
     ticks, seen = counted
     job(ticks).collect()
     assert seen.value == 320
 
 
+def test_copies_are_told_apart_in_small_parts(counted, monkeypatch):
+    monkeypatch.setattr(audits, "TOLD_APART_TOGETHER", 10)
+    found = {r["symbol"]: tuple(r)[1:] for r in audits.duplicate_tick_audit(counted[0]).collect()}
+    # Ticks 630 seconds apart would be equal, and there are only 300.
+    assert found == {"a": (160, 150, 150), "b": (160, 150, 150)}
+
+
 def test_a_message_is_parsed_once(spark):
     fields = spark.createDataFrame([(b"{}",)], "value binary").select(clean_fields(message_text(F.col("value"))).alias("c")).select("c.*")
     assert fields._jdf.queryExecution().optimizedPlan().toString().count("StructField(price,VariantType") == 1
