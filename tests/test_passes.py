@@ -48,3 +48,11 @@ def test_copies_are_told_apart_in_small_parts(counted, monkeypatch):
 def test_a_message_is_parsed_once(spark):
     fields = spark.createDataFrame([(b"{}",)], "value binary").select(clean_fields(message_text(F.col("value"))).alias("c")).select("c.*")
     assert fields._jdf.queryExecution().optimizedPlan().toString().count("StructField(price,VariantType") == 1
+
+
+@pytest.mark.parametrize("job", ["late_window_revisions"])
+def test_a_replay_in_small_batches_keeps_one_state_partition(spark, sf_small, scratch, monkeypatch, job):
+    monkeypatch.setattr(streams, "run_folder", lambda spark, name: f"{scratch}/{name}")
+    getattr(streams, job)(spark, sf_small, records_per_batch=1500)
+    (root,) = os.listdir(scratch)
+    assert [name for name in os.listdir(f"{scratch}/{root}/checkpoint/state/0") if name.isdigit()] == ["0"]
