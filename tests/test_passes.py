@@ -50,7 +50,7 @@ def test_a_message_is_parsed_once(spark):
     assert fields._jdf.queryExecution().optimizedPlan().toString().count("StructField(price,VariantType") == 1
 
 
-@pytest.mark.parametrize("job", ["late_window_revisions", "watermark_progress"])
+@pytest.mark.parametrize("job", ["late_window_revisions", "watermark_progress", "window_stats_repair"])
 def test_a_replay_in_small_batches_keeps_one_state_partition(spark, sf_small, scratch, monkeypatch, job):
     monkeypatch.setattr(streams, "run_folder", lambda spark, name: f"{scratch}/{name}")
     getattr(streams, job)(spark, sf_small, records_per_batch=1500)
