@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pricetape.functions.json_codec import clean_fields, message_text
 from pricetape.operators import audits, prices
 from pricetape.plans import streams
+from pricetape.streaming.common import CHANGES_ONLY
 
 T0 = dt.datetime(2024, 1, 1)
 TICKS = "symbol string, price double, event_time timestamp, timestamp timestamp, partition int, offset long"
@@ -56,3 +57,12 @@ def test_a_replay_in_small_batches_keeps_one_state_partition(spark, sf_small, sc
     getattr(streams, job)(spark, sf_small, records_per_batch=1500)
     (root,) = os.listdir(scratch)
     assert [name for name in os.listdir(f"{scratch}/{root}/checkpoint/state/0") if name.isdigit()] == ["0"]
+
+
+def test_a_micro_batch_stores_only_what_it_changed_in_the_state(spark, sf_small, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "run_folder", lambda spark, name: f"{scratch}/{name}")
+    before = spark.conf.get(CHANGES_ONLY, None)
+    streams.watermark_progress(spark, sf_small, records_per_batch=1500)
+    (root,) = os.listdir(scratch)
+    assert "1.changelog" in os.listdir(f"{scratch}/{root}/checkpoint/state/0/0")
+    assert spark.conf.get(CHANGES_ONLY, None) == before
