@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -197,6 +198,24 @@ def test_landing_and_rate_limit_keep_every_record(spark, sf_small, small_records
     assert sorted(map(tuple, limited.drop("batch_id").collect())) == sorted(map(tuple, small_records.collect()))
 
 
+def test_rate_limited_streams_read_side_by_side(spark, sf_small, small_records, monkeypatch):
+    together = threading.Barrier(4)
+
+    def drain_together(query):
+        together.wait(timeout=60)
+        return drain(query)
+
+    monkeypatch.setattr(streams, "drain", drain_together)
+    limited = streams.rate_limited_read(spark, sf_small, max_records=800)
+    assert sorted(map(tuple, limited.drop("batch_id").collect())) == sorted(map(tuple, small_records.collect()))
+
+
+def test_rate_limited_read_of_an_empty_log(spark, scratch):
+    spark.createDataFrame([], TOPIC_RECORD_SCHEMA).write.parquet(f"{scratch}/topic_records.parquet")
+    limited = streams.rate_limited_read(spark, scratch)
+    assert limited.count() == 0 and limited.columns == [*TOPIC_RECORD_SCHEMA.names, "batch_id"]
+
+
 def test_history_streams_equal_batch_views(spark, sf_small, small_records):
     clean = decode.normalize_ticks(small_records.where(F.col("topic") == "quotes.live"))
     unlimited = streams.unlimited_history_stream(spark, sf_small)
