@@ -36,6 +36,8 @@ RIDGE = 0.3
 TOXIC = 0.5
 # Rows that a feature must occur in.
 SUPPORT = 3
+# Training rows that are worked on at once: what is computed for each of their features stays small.
+BLOCK = 512
 
 
 def text_features(t: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -86,22 +88,38 @@ class ToxicityChain:
         return 1 / (1 + np.exp(-logits.clip(-30, 30)))
 
 
-def _fit(row: np.ndarray, col: np.ndarray, value: np.ndarray, before: np.ndarray, label: np.ndarray,
-         features: int, used: np.ndarray, steps: int = 300) -> LinearModel:
+@dataclass
+class Block:
+    """The training rows of a slice, with the row (from the slice's start), column and value of each of their features."""
+
+    own: slice
+    row: np.ndarray
+    col: np.ndarray
+    value: np.ndarray
+
+
+def _fit(blocks: Sequence[Block], before: np.ndarray, label: np.ndarray, features: int, used: np.ndarray, steps: int = 300) -> LinearModel:
     """Ridge logistic regression on the ``used`` rows by accelerated gradient steps."""
     rows, known = len(label), features + before.shape[1]
     # The chained logits and the bias are dense columns behind the sparse ones.
     dense = np.column_stack([before, np.ones(rows)]) * used[:, None]
-    keep = used[row]
-    row, col, value = row[keep], col[keep], value[keep]
-    reach = np.bincount(row, value, minlength=rows) + np.abs(dense).sum(axis=1)
-    curve = 0.25 * np.concatenate([np.bincount(col, value * reach[row], minlength=features), np.abs(dense).T @ reach]) + RIDGE
+    reach, curve = np.abs(dense).sum(axis=1), np.zeros(known + 1)
+    for b in blocks:
+        reach[b.own] += np.bincount(b.row, b.value, minlength=len(label[b.own])) * used[b.own]
+        np.add.at(curve, b.col, b.value * reach[b.own][b.row])
+    curve[features:] = np.abs(dense).T @ reach
+    curve = 0.25 * curve + RIDGE
     weights = ahead = np.zeros(known + 1)
     momentum = 1.0
     for _ in range(steps):
-        logit = np.bincount(row, ahead[col] * value, minlength=rows) + dense @ ahead[features:]
-        error = used * (1 / (1 + np.exp(-logit.clip(-30, 30))) - label)
-        slope = np.concatenate([np.bincount(col, error[row] * value, minlength=features), dense.T @ error])
+        error, slope = dense @ ahead[features:], np.zeros(known + 1)
+        for b in blocks:
+            # Stored small, but numpy would widen them at each use.
+            row, col = b.row.astype(np.intp), b.col.astype(np.intp)
+            logit = np.bincount(row, ahead[col] * b.value, minlength=len(label[b.own])) + error[b.own]
+            error[b.own] = used[b.own] * (1 / (1 + np.exp(-logit.clip(-30, 30))) - label[b.own])
+            np.add.at(slope, col, error[b.own][row] * b.value)
+        slope[features:] = dense.T @ error
         slope[:known] += RIDGE * ahead[:known]
         after = ahead - slope / curve
         momentum, last = (1 + (1 + 4 * momentum ** 2) ** 0.5) / 2, momentum
@@ -169,30 +187,33 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "tex
             own = batch.column("features")
             row, col, value = _values(own.flatten().to_numpy(), np.repeat(np.arange(len(own)), own.value_lengths().to_numpy()),
                                       chain.features)
-            bounds = np.searchsorted(row, np.arange(len(own) + 1))
-            lists = [pa.array([x[a:b] for a, b in zip(bounds, bounds[1:], strict=False)], pa.list_(pa.float64())) for x in (col, value)]
+            bounds = pa.array(np.searchsorted(row, np.arange(len(own) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (col.astype(np.int32), value)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *lists], names=[*batch.schema.names[:-1], "cols", "values"])
 
-    small = rows.mapInArrow(pick, schema.replace("features array<bigint>", "cols array<double>, values array<double>")
-                            ).toPandas().sort_values("_order", kind="stable")
-    sizes = small["cols"].map(len).to_numpy(np.int64)
-    row = np.repeat(np.arange(len(small)), sizes)
-    col = np.concatenate([np.zeros(0), *small["cols"]]).astype(np.int64)
-    value = np.concatenate([np.zeros(0), *small["values"]])
-    small = small.drop(columns=["cols", "values"])
-    fold = small["_order"].to_numpy(np.int64) % FOLDS
+    # As Arrow and in blocks: Python objects or copies of all features would take the driver several times the memory.
+    small = rows.mapInArrow(pick, schema.replace("features array<bigint>", "cols array<int>, values array<double>")).toArrow()
+    small = small.take(np.argsort(small["_order"].to_numpy(), kind="stable")).combine_chunks()
+    blocks = []
+    for first in range(0, len(small), BLOCK):
+        cols, values = (small[c].slice(first, BLOCK).combine_chunks() for c in ("cols", "values"))
+        row = np.repeat(np.arange(len(cols), dtype=np.int32), cols.value_lengths())
+        blocks.append(Block(slice(first, first + BLOCK), row, cols.flatten().to_numpy(), values.flatten().to_numpy()))
+    fold = small["_order"].to_numpy() % FOLDS
     unseen = np.zeros((len(small), 0))
     for i in range(len(categories)):
-        label = small[f"label{i}"].to_numpy(np.float64)
+        label = small[f"label{i}"].to_numpy()
         known = (~np.isnan(label)).astype(np.float64)
         label = np.nan_to_num(label)
-        fit = lambda used: _fit(row, col, value, unseen, label, len(chain.features), used.astype(bool))
+        fit = lambda used: _fit(blocks, unseen, label, len(chain.features), used.astype(bool))
         chain.models.append(fit(known))
         held = np.zeros(len(small))
         if i + 1 < len(categories):
             for k in range(FOLDS):
-                logit = fit(known * (fold != k)).logit(row, col, value, len(small), unseen)
-                held[fold == k] = logit[fold == k]
+                model = fit(known * (fold != k))
+                for b in blocks:
+                    logit = model.logit(b.row, b.col, b.value, len(held[b.own]), unseen[b.own])
+                    held[b.own] = np.where(fold[b.own] == k, logit, held[b.own])
         unseen = np.column_stack([unseen, held])
     return chain
 
