@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetape.llm.memory import gives_back
+from pricetape.llm.memory import give_back, gives_back
 from pricetape.llm.tables import documents, other_columns_aside, saved, table
 from pricetape.llm.words import Texts, mix, texts, words
 
@@ -199,6 +199,8 @@ def train_chain(labelled: DataFrame, categories: Sequence[str], text: str = "tex
         cols, values = (small[c].slice(first, BLOCK).combine_chunks() for c in ("cols", "values"))
         row = np.repeat(np.arange(len(cols), dtype=np.int32), cols.value_lengths())
         blocks.append(Block(slice(first, first + BLOCK), row, cols.flatten().to_numpy(), values.flatten().to_numpy()))
+    # What fetching and sorting took is free by now.
+    give_back()
     fold = small["_order"].to_numpy() % FOLDS
     unseen = np.zeros((len(small), 0))
     for i in range(len(categories)):
